@@ -15,10 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola import schemas
 from gondola.functions import money
 from gondola.operators import basket, daily, extract, movers
-from gondola.plans import periods, reports
-from gondola.sources import tables
+from gondola.plans import jobs, periods, reports
+from gondola.session import checkpoint_root, fresh_dir
+from gondola.sources import csv_io, tables
+from gondola.sources.store import ParquetStore
+from gondola.streaming import loads
 
 # The three tracked products shown on the dashboard and in the wide export.
 TRACKED_PRODUCTS = [
@@ -30,6 +34,7 @@ SLICE_PRODUCTS = [TRACKED_PRODUCTS[0], TRACKED_PRODUCTS[2]]
 SLICE_FIRST, SLICE_LAST = dt.date(2024, 6, 1), dt.date(2024, 8, 31)
 REPORT_FIRST, REPORT_LAST = dt.date(2023, 11, 1), dt.date(2025, 1, 31)
 RUN_DATE = dt.date(2025, 1, 24)
+SNAPSHOT_RUN_DATE = dt.date(2025, 1, 25)
 WEEK_YEAR = 2024
 MOVERS_K = 4
 
@@ -44,7 +49,7 @@ def _periods(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- daily prices -----------------------------------------------------------
 
-def history_build_rows(spark: SparkSession, folder: str) -> DataFrame:
+def daily_history(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder)
 
 
@@ -81,8 +86,6 @@ def pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_sorted(spark: SparkSession, folder: str) -> DataFrame:
-    from gondola.session import checkpoint_root
-
     checkpoint_root(spark)
     return daily.history_sorted(daily.long_prices(tables.readings(spark, folder)))
 
@@ -288,3 +291,111 @@ def daily_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_failures(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extraction_failures(daily_observations(spark, folder))
+
+
+# --- loads, stores and exports ----------------------------------------------------
+# Jobs that write take a fresh folder under the session's checkpoint folder, so
+# each call starts from the given tables and returns the rows it wrote.
+
+def _loaded_long(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.loaded_history(spark, folder).select("price_date", "product", "price")
+
+
+def _incoming(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.long_prices(tables.readings(spark, folder))
+
+
+def history_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.build_history(tables.readings(spark, folder), fresh_dir(spark, "history"))
+
+
+def new_dates(spark: SparkSession, folder: str) -> DataFrame:
+    stored = tables.loaded_history(spark, folder).select("price_date").distinct()
+    return _incoming(spark, folder).join(stored, "price_date", "left_anti")
+
+
+def new_date_products(spark: SparkSession, folder: str) -> DataFrame:
+    stored = tables.loaded_history(spark, folder).select("price_date", "product")
+    return _incoming(spark, folder).join(stored, ["price_date", "product"], "left_anti")
+
+
+def history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    stored = tables.loaded_history(spark, folder).withColumn("origin", F.lit("stored"))
+    incoming = new_dates(spark, folder).withColumn("origin", F.lit("incoming"))
+    merged = stored.unionByName(incoming, allowMissingColumns=True)
+    return merged.select("origin", "load_id", "price_date", "product", "price")
+
+
+def daily_append(spark: SparkSession, folder: str) -> DataFrame:
+    store = ParquetStore(fresh_dir(spark, "history"), schemas.LONG_PRICE)
+    return jobs.daily_append(_incoming(spark, folder), store, _loaded_long(spark, folder))
+
+
+def long_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+    store = ParquetStore(fresh_dir(spark, "long-table"), schemas.LONG_PRICE)
+    return jobs.long_table_append(_incoming(spark, folder), RUN_DATE, store, _loaded_long(spark, folder))
+
+
+def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.history_snapshot(tables.loaded_history(spark, folder), fresh_dir(spark, "snapshots"),
+                                 SNAPSHOT_RUN_DATE)
+
+
+def history_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    out = csv_io.status_coded(tables.loaded_history(spark, folder))
+    return out.select("load_id", "price_date", "product", "price", "status")
+
+
+def history_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.history_csv_export(tables.loaded_history(spark, folder), fresh_dir(spark, "long-csv"))
+
+
+def history_exports(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "exports")
+    return jobs.history_exports(tables.readings(spark, folder), f"{work}/long", f"{work}/wide", TRACKED_PRODUCTS)
+
+
+def unpivot_long(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.unpivot_long(tables.wide_history(spark, folder))
+
+
+def wide_history_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.wide_history_migration(tables.wide_history(spark, folder), fresh_dir(spark, "migrated"))
+
+
+def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "ingest")
+    store = ParquetStore(f"{work}/history", schemas.OBSERVATION)
+    initial = csv_io.status_coded(tables.loaded_history(spark, folder)).select(*schemas.OBSERVATION.fieldNames())
+    return jobs.daily_ingest(tables.catalog_scan(spark, folder), tables.product_pages(spark, folder), store,
+                             work, initial)
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "incremental")
+    store = ParquetStore(f"{work}/history", schemas.LONG_PRICE)
+    return loads.incremental_load(spark, tables.table_path(folder, "price_readings"), store,
+                                  f"{work}/checkpoint", _loaded_long(spark, folder))
+
+
+def page_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "page-stream")
+    store = ParquetStore(f"{work}/observations", schemas.OBSERVATION)
+    return loads.page_stream_ingest(spark, tables.table_path(folder, "product_pages"),
+                                    tables.catalog_scan(spark, folder), store, f"{work}/checkpoint")
+
+
+def _outbox(spark: SparkSession, folder: str) -> tuple[ParquetStore, DataFrame]:
+    store = ParquetStore(fresh_dir(spark, "outbox"), jobs.OUTBOX_STORE, ("report_date",))
+    sent = tables.outbox_sent(spark, folder).select(*jobs.OUTBOX_STORE.fieldNames())
+    return store, sent
+
+
+def report_publication(spark: SparkSession, folder: str) -> DataFrame:
+    store, sent = _outbox(spark, folder)
+    return jobs.report_publication(_history(spark, folder), store, REPORT_FIRST, REPORT_LAST, sent)
+
+
+def outbox_once_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    store, sent = _outbox(spark, folder)
+    return jobs.outbox_once_per_day(_history(spark, folder), store, REPORT_FIRST, REPORT_LAST, sent)
