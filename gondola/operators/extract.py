@@ -44,9 +44,22 @@ def page_fields(html: Column) -> Column:
     return _page_fields_udf(html)
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than task slots over all slots.
+
+    HTML parsing is the one CPU-heavy Python step; a large input already has
+    enough splits and is left as it is, while a few large files are spread
+    round-robin so that every core parses.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Every page with stored HTML, with its parsed fields and both parsed prices."""
-    stored = pages.where(F.col("html").isNotNull())
+    stored = spread_for_parsing(pages.where(F.col("html").isNotNull()))
     parsed = stored.select("page_id", "price_date", "url", "fetched_at", page_fields(F.col("html")).alias("f"))
     shelf_price, shelf_status = parse_price_text(F.col("f.shelf_text"))
     unit_price, unit_status = parse_price_text(F.col("f.unit_text"))

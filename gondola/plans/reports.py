@@ -52,8 +52,24 @@ def _two(x: Column) -> Column:
     return F.format_string("%.2f", x)
 
 
-def daily_report(history: DataFrame, first_date, last_date, k: int = FEED_K) -> DataFrame:
-    """One row per calendar date: variant, month-to-date figures, movers and unavailable products."""
+def _mover_texts(history: DataFrame, ks: tuple[int, ...]) -> DataFrame:
+    """Per ok report date, the rendered nonzero month-to-date movers for each k in ``ks``."""
+    nonzero = mv.nonzero_movers(month_to_date_movers(history, ks))
+    texts = mv.side_texts(nonzero, ["report_date", "k"])
+    cols = []
+    for k in ks:
+        for side in mv.SIDES:
+            cols.append(F.max(F.when(F.col("k") == k, F.col(f"{side}_count"))).alias(f"{side}_count_{k}"))
+            cols.append(F.max(F.when(F.col("k") == k, F.col(f"{side}_text"))).alias(f"{side}_text_{k}"))
+    return texts.groupBy("report_date").agg(*cols)
+
+
+def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] = (FEED_K,)) -> DataFrame:
+    """Daily report facts for every calendar date, with mover texts for each k in ``ks``.
+
+    Columns risers_text_<k> and fallers_text_<k> hold each side's text; the
+    month-to-date figures and movers are computed once for all k.
+    """
     spark = history.sparkSession
     dates = calendar_dates(spark, first_date, last_date)
     have = pf.reading_dates(history)
@@ -67,12 +83,10 @@ def daily_report(history: DataFrame, first_date, last_date, k: int = FEED_K) ->
     mtd = pf.month_to_date_change(history).select(
         "report_date", F.col("status").alias("mtd_status"), "matched_products", "change_pct", "midpoint"
     )
-    ok_mtd = pf.month_to_date_change(history).where(F.col("status") == "ok")
-    movers = mv.nonzero_movers(mv.top_movers(pf.month_to_date_changes_by_product(history), ok_mtd, ["report_date"], k))
-    texts = mv.side_texts(movers, ["report_date"])
-    unavailable = unavailable_by_date(history)
-    out = frame.join(mtd, "report_date", "left").join(texts, "report_date", "left").join(
-        unavailable, "report_date", "left"
+    out = (
+        frame.join(mtd, "report_date", "left")
+        .join(_mover_texts(history, ks), "report_date", "left")
+        .join(unavailable_by_date(history), "report_date", "left")
     )
     no_data = ~(F.coalesce("has_start", F.lit(False)) & F.coalesce("has_end", F.lit(False)))
     variant = (
@@ -95,12 +109,16 @@ def daily_report(history: DataFrame, first_date, last_date, k: int = FEED_K) ->
                                    F.col("month_name"), _two(F.col("change_pct")), _two(F.col("midpoint")),
                                    F.col("matched_products")))
     )
-    side_text = {}
-    for side in mv.SIDES:
-        has = F.coalesce(F.col(f"{side}_count"), F.lit(0)) > 0
-        side_text[side] = F.when(F.col("variant") == "no_data", F.lit(None).cast("string")).when(
-            has & ok, F.col(f"{side}_text")
-        ).otherwise(F.lit(mv.EMPTY_SIDE_TEXT[side]))
+    texts = []
+    for k in ks:
+        for side in mv.SIDES:
+            has = F.coalesce(F.col(f"{side}_count_{k}"), F.lit(0)) > 0
+            text = (
+                F.when(F.col("variant") == "no_data", F.lit(None).cast("string"))
+                .when(has & ok, F.col(f"{side}_text_{k}"))
+                .otherwise(F.lit(mv.EMPTY_SIDE_TEXT[side]))
+            )
+            texts.append(text.alias(f"{side}_text_{k}"))
     return out.select(
         "report_date",
         "variant",
@@ -110,8 +128,15 @@ def daily_report(history: DataFrame, first_date, last_date, k: int = FEED_K) ->
         F.when(ok, F.col("midpoint")).alias("midpoint"),
         F.when(F.col("variant") != "no_data", F.col("unavailable_list")).alias("unavailable_list"),
         headline.alias("headline"),
-        side_text["risers"].alias("risers_text"),
-        side_text["fallers"].alias("fallers_text"),
+        *texts,
+    )
+
+
+def daily_report(history: DataFrame, first_date, last_date, k: int = FEED_K) -> DataFrame:
+    """One row per calendar date: variant, month-to-date figures, movers and unavailable products."""
+    rows = report_rows(history, first_date, last_date, (k,))
+    return rows.withColumnRenamed(f"risers_text_{k}", "risers_text").withColumnRenamed(
+        f"fallers_text_{k}", "fallers_text"
     )
 
 
@@ -148,18 +173,15 @@ def _msg(kind: str, text: Column) -> Column:
 
 def publication_plan(history: DataFrame, first_date, last_date) -> DataFrame:
     """The ordered messages due on every date for the feed and chat channels."""
-    feed = daily_report(history, first_date, last_date, FEED_K)
-    chat = daily_report(history, first_date, last_date, CHAT_K).select(
-        "report_date", F.col("risers_text").alias("chat_risers"), F.col("fallers_text").alias("chat_fallers")
-    )
+    feed = report_rows(history, first_date, last_date, (FEED_K, CHAT_K))
     weekly = weekly_report(history).select("report_date", "line_vs_prior", "line_within")
-    rows = feed.join(chat, "report_date", "left").join(weekly, "report_date", "left")
+    rows = feed.join(weekly, "report_date", "left")
     d = F.col("report_date")
     no_data_text = F.format_string("Hoy %s no hay datos de precios para informar.", d.cast("string"))
     new_month = F.format_string("Comienza %s: desde hoy seguimos la canasta del mes.", F.col("month_name"))
     weekly_msgs = [_msg("week_over_week", F.col("line_vs_prior")), _msg("week_change", F.col("line_within"))]
-    daily_msgs = [_msg("headline", F.col("headline")), _msg("risers", F.col("risers_text")),
-                  _msg("fallers", F.col("fallers_text"))]
+    daily_msgs = [_msg("headline", F.col("headline")), _msg("risers", F.col(f"risers_text_{FEED_K}")),
+                  _msg("fallers", F.col(f"fallers_text_{FEED_K}"))]
     monday = cal.is_monday(d)
     feed_msgs = (
         F.when(F.col("variant") == "no_data", F.array(_msg("no_data", no_data_text)))
@@ -170,8 +192,8 @@ def publication_plan(history: DataFrame, first_date, last_date) -> DataFrame:
     )
     greeting = _msg("greeting", F.format_string("¡Buen día! Precios de la canasta del %s.", d.cast("string")))
     chat_msgs = F.when(F.col("variant") == "no_data", F.array(greeting, _msg("no_data", no_data_text))).otherwise(
-        F.array(greeting, _msg("headline", F.col("headline")), _msg("risers", F.col("chat_risers")),
-                _msg("fallers", F.col("chat_fallers")))
+        F.array(greeting, _msg("headline", F.col("headline")), _msg("risers", F.col(f"risers_text_{CHAT_K}")),
+                _msg("fallers", F.col(f"fallers_text_{CHAT_K}")))
     )
 
     def kept(arr: Column) -> Column:

@@ -40,7 +40,14 @@ MOVERS_K = 4
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.history_rows(tables.readings(spark, folder))
+    """The status-coded daily history, aggregated from the feed once and checkpointed.
+
+    Comparisons and reports use the history in several branches; the
+    checkpoint (in the session's checkpoint folder) keeps each branch from
+    scanning and aggregating the whole feed again.
+    """
+    checkpoint_root(spark)
+    return daily.history_rows(tables.readings(spark, folder)).checkpoint()
 
 
 def _periods(spark: SparkSession, folder: str) -> DataFrame:
