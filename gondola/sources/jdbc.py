@@ -23,6 +23,18 @@ class JdbcLongTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
+    def read_by_date(self, spark: SparkSession, first_date, last_date, partitions: int) -> DataFrame:
+        """Read the table in ``partitions`` parallel queries, each over a slice of price_date."""
+        return spark.read.jdbc(
+            self.url,
+            self.table,
+            column="price_date",
+            lowerBound=str(first_date),
+            upperBound=str(last_date),
+            numPartitions=partitions,
+            properties=self.properties,
+        )
+
     def exists(self, spark: SparkSession) -> bool:
         try:
             self.read(spark).schema

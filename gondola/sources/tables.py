@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from gondola import schemas
@@ -54,3 +56,34 @@ def outbox_sent(spark: SparkSession, folder: str) -> DataFrame:
 def wide_history(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy wide export; its product columns vary, so its schema is read from the file."""
     return read_table(spark, folder, "wide_history")
+
+
+# Column order of the shop's catalogue CSV: name, quantity text, page URL, price kind, portion.
+CATALOG_CSV = T.StructType([
+    T.StructField("product_name", T.StringType()),
+    T.StructField("quantity_text", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("price_kind", T.StringType()),
+    T.StructField("portion", T.DecimalType(9, 3)),
+])
+
+
+def catalog_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ';'-separated UTF-8 catalogue CSV with a header into the catalogue schema.
+
+    ``catalog_row`` increases with the line's position in the files (a later
+    line wins over an earlier one with the same key).  It is 1, 2, 3, ... for
+    a file read as one split; a larger file read in several splits gets
+    increasing numbers with gaps between splits, which keeps the order.
+    """
+    raw = (
+        spark.read.schema(CATALOG_CSV)
+        .option("header", True)
+        .option("sep", ";")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    return raw.select(
+        (F.monotonically_increasing_id() + F.lit(1)).alias("catalog_row"),
+        *CATALOG_CSV.fieldNames(),
+    )

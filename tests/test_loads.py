@@ -125,3 +125,24 @@ def test_file_stream_of_single_file(spark, tmp_path):
     part = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
     stream = loads.file_stream(spark, str(folder / part), schemas.READINGS)
     assert stream.isStreaming
+
+
+def test_catalogue_csv(spark, tmp_path):
+    from gondola.operators import extract
+    from gondola.sources import tables
+
+    path = tmp_path / "catalogo.csv"
+    # Made-up catalogue lines in the shop's CSV layout.
+    path.write_text(
+        "producto;cantidad_g_ml;url_coto;tipo_producto;porcion\n"
+        "Pan Frances;1000;u/pan;kilo;0.5\n"
+        "Salchich¢n;6,75;u/sal;unidad;\n"
+        "SalchichÂ¢n;-;u/sal2;unidad;1.25\n",
+        encoding="utf-8",
+    )
+    cat = tables.catalog_from_csv(spark, str(path))
+    rows = cat.orderBy("catalog_row").collect()
+    assert [r.catalog_row for r in rows] == [1, 2, 3]
+    assert rows[1].portion is None and rows[1].quantity_text == "6,75"
+    dup = extract.catalog_duplicate_keys(cat).first()
+    assert (dup.product, dup.lines, dup.winning_row, dup.urls) == ("salchich¢n", 2, 3, ["u/sal", "u/sal2"])
