@@ -146,3 +146,43 @@ def test_catalogue_csv(spark, tmp_path):
     assert rows[1].portion is None and rows[1].quantity_text == "6,75"
     dup = extract.catalog_duplicate_keys(cat).first()
     assert (dup.product, dup.lines, dup.winning_row, dup.urls) == ("salchich¢n", 2, 3, ["u/sal", "u/sal2"])
+
+
+def test_page_stream_restart_and_daily_ingest_rerun(spark, tmp_path):
+    from decimal import Decimal
+
+    from gondola.operators import extract
+
+    # Invented catalogue and pages in the shop's page shape.
+    catalog = spark.createDataFrame(
+        [(1, "Pan Frances", "-", "u/pan", "unidad", Decimal("0.5")), (2, "Yerba", "-", "u/yerba", "kilo", None)],
+        schemas.CATALOG,
+    )
+    page = ('<div id="productInfoContainer"><span class="atg_store_newPrice">$450,50</span>'
+            '<span class="unit">1 kg: $1.234,56</span></div>')
+    t = dt.datetime(2025, 1, 11, 12)
+    pages = spark.createDataFrame(
+        [(1, J1, "u/pan", t, page), (2, J1, "u/pan", t - dt.timedelta(hours=1), "<p>refetch</p>"),
+         (3, J2, "u/yerba", t, page), (4, J2, "u/other", t, page)],
+        schemas.PAGES,
+    )
+    src = str(tmp_path / "pages")
+    pages.orderBy("page_id").coalesce(1).write.parquet(src)
+    store = ParquetStore(str(tmp_path / "obs"), schemas.OBSERVATION)
+    ckpt = str(tmp_path / "page-ckpt")
+    added = {(r.price_date, r.product): (r.price, r.status)
+             for r in loads.page_stream_ingest(spark, src, catalog, store, ckpt).collect()}
+    assert added == {(J1, "pan_frances"): (Decimal("450.50"), "ok"), (J2, "yerba"): (Decimal("1234.56"), "ok")}
+    assert loads.page_stream_ingest(spark, src, catalog, store, ckpt).count() == 0
+    assert loads.page_stream_ingest(spark, src, catalog, store, str(tmp_path / "other-ckpt")).count() == 0
+
+    history = ParquetStore(str(tmp_path / "history"), schemas.OBSERVATION)
+    stored = spark.createDataFrame([(J1, "pan_frances", Decimal("1.00"), "ok")], schemas.OBSERVATION)
+    work = str(tmp_path / "ingest")
+    first = jobs.daily_ingest(catalog, pages, history, work, stored)
+    assert sorted((r.price_date, r.product, r.status) for r in first.collect()) == [
+        (J2, "pan_frances", "no_page"), (J2, "yerba", "ok")]
+    gate = {r.price_date: (r.products, r.missing, r.passed) for r in spark.read.parquet(f"{work}/gate").collect()}
+    assert gate[J2] == (2, 1, False)
+    assert jobs.daily_ingest(catalog, pages, history, str(tmp_path / "ingest2")).count() == 0
+    assert extract.daily_observations(catalog, pages).count() == 4
