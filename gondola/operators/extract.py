@@ -127,21 +127,15 @@ def portions(catalog: DataFrame) -> DataFrame:
     return keyed_catalog(catalog).select("product", "portion")
 
 
-def run_dates(pages: DataFrame) -> DataFrame:
-    return pages.select("price_date").distinct()
-
-
 def for_each_run_date(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Every line repeated once per run date.
 
-    The run dates are a calendar-bounded set: each line is expanded over the
-    span of page dates with ``sequence`` and kept where the date is a run
-    date, so no cross join is planned.
+    The run dates (one per calendar day at most) are gathered into one
+    array by a scalar subquery and exploded on each line, so every output
+    row is needed and no cross join is planned.
     """
-    lo = pages.select(F.min("price_date")).scalar()
-    hi = pages.select(F.max("price_date")).scalar()
-    expanded = lines.withColumn("price_date", F.explode(F.sequence(lo, hi)))
-    return expanded.join(run_dates(pages), "price_date", "left_semi")
+    dates = pages.select(F.sort_array(F.collect_set("price_date"))).scalar()
+    return lines.withColumn("price_date", F.explode(dates))
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:

@@ -214,12 +214,6 @@ def publication_plan(history: DataFrame, first_date, last_date) -> DataFrame:
     )
 
 
-def outbox_candidates(plan: DataFrame, sent: DataFrame) -> DataFrame:
-    """Planned (channel, report_date) pairs with their message count, minus pairs already queued."""
-    counts = plan.groupBy("channel", "report_date").agg(F.count("*").cast("int").alias("messages"))
-    return counts.join(sent.select("channel", "report_date"), ["channel", "report_date"], "left_anti")
-
-
 def unqueued_messages(plan: DataFrame, sent: DataFrame) -> DataFrame:
     """Planned messages of the (channel, report_date) pairs not already queued."""
     return plan.join(sent.select("channel", "report_date"), ["channel", "report_date"], "left_anti")
