@@ -34,8 +34,8 @@ def usable_price(price: Column | str) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def reading_order(observed_at: str = "observed_at", reading_id: str = "reading_id") -> Column:
-    """One exact DECIMAL(38,0) that sorts readings by (observed_at, reading_id).
+def event_order(observed_at: str = "observed_at", reading_id: str = "reading_id") -> Column:
+    """One exact DECIMAL(38,0) that sorts rows by (timestamp, BIGINT id), e.g. (observed_at, reading_id).
 
     Packing both into one fixed-width value lets ``min_by`` pick the first
     reading of a group inside a hash aggregate with map-side combine, instead

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.keys import product_key, reading_order, usable_price
+from gondola.functions.keys import product_key, event_order, usable_price
 from gondola.functions.money import to_price
 
 
@@ -68,7 +68,8 @@ def first_price_per_product(readings: DataFrame) -> DataFrame:
     The join of readings to their daily price is keyed on (price_date, key);
     adaptive execution splits the partitions of hot keys on the reading side.
     """
-    keyed = keyed_readings(readings).dropDuplicates(["reading_id"])
+    # Replays are identical rows, so a hash distinct on the needed columns drops them.
+    keyed = keyed_readings(readings).select("reading_id", "price_date", "product").distinct()
     first = daily_raw_prices(readings).withColumnRenamed("raw_price", "first_price")
     return keyed.join(first, ["price_date", "product"], "left").select(
         "reading_id",
@@ -94,7 +95,7 @@ def daily_raw_prices_keyed(keyed: DataFrame) -> DataFrame:
     """``daily_raw_prices`` over readings whose product column is already a key."""
     usable = usable_price("price")
     return keyed.groupBy("price_date", "product").agg(
-        F.min_by(F.col("price"), F.when(usable, reading_order())).alias("raw_price")
+        F.min_by(F.col("price"), F.when(usable, event_order())).alias("raw_price")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gondola.functions import html_fields
-from gondola.functions.keys import product_key
+from gondola.functions.keys import event_order, product_key
 from gondola.functions.price_text import parse_price_text
 
 # Ship the parser module with the UDF so executors need no installed copy.
@@ -140,11 +140,10 @@ def for_each_run_date(lines: DataFrame, pages: DataFrame) -> DataFrame:
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
     """One page per (price_date, url): with HTML, earliest by (fetched_at, page_id)."""
-    order = F.struct("fetched_at", "page_id")
     return (
         pages.where(F.col("html").isNotNull())
         .groupBy("price_date", "url")
-        .agg(F.min_by(F.col("page_id"), order).alias("page_id"))
+        .agg(F.min_by(F.col("page_id"), event_order("fetched_at", "page_id")).alias("page_id"))
     )
 
 

@@ -32,7 +32,7 @@ GATE = T.StructType([
 def build_history(readings: DataFrame, path: str) -> DataFrame:
     """Write the status-coded long history partitioned by price_date, replacing any earlier build."""
     spark = readings.sparkSession
-    rows = daily.history_rows(readings).repartition("price_date")
+    rows = daily.history_rows(readings).repartitionByRange("price_date", "product")
     rows.write.mode("overwrite").partitionBy("price_date").parquet(path)
     return spark.read.schema(schemas.OBSERVATION).parquet(path).select(*schemas.OBSERVATION.fieldNames())
 
@@ -66,9 +66,8 @@ def history_snapshot(history: DataFrame, root: str, run_date: dt.date) -> DataFr
     """Copy the whole history under snapshot_date = run_date - 1, replacing that date's earlier copy only."""
     spark = history.sparkSession
     snap_date = run_date - dt.timedelta(days=1)
-    rows = history.select(F.lit(snap_date).alias("snapshot_date"), *schemas.LOADED_HISTORY.fieldNames()).repartition(
-        "snapshot_date"
-    )
+    # One partition value: every task writes its own file into the one folder, no shuffle.
+    rows = history.select(F.lit(snap_date).alias("snapshot_date"), *schemas.LOADED_HISTORY.fieldNames())
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -110,7 +109,8 @@ def wide_history_migration(wide: DataFrame, path: str) -> DataFrame:
     spark = wide.sparkSession
     long = csv_io.status_coded(unpivot_long(wide).withColumn("price", F.col("price").cast("double")))
     cols = ["wide_id", "price_date", "product", "price", "status"]
-    long.select(*cols).repartition("price_date").write.mode("overwrite").partitionBy("price_date").parquet(path)
+    long = long.select(*cols).repartitionByRange("price_date", "product")
+    long.write.mode("overwrite").partitionBy("price_date").parquet(path)
     schema = T.StructType([
         T.StructField("wide_id", T.LongType()), T.StructField("price_date", T.DateType()),
         T.StructField("product", T.StringType()), T.StructField("price", T.DecimalType(18, 2)),

@@ -393,7 +393,7 @@ def page_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outbox(spark: SparkSession, folder: str) -> tuple[ParquetStore, DataFrame]:
-    store = ParquetStore(fresh_dir(spark, "outbox"), jobs.OUTBOX_STORE, ("report_date",))
+    store = ParquetStore(fresh_dir(spark, "outbox"), jobs.OUTBOX_STORE, ("report_date",), ("report_date", "channel"))
     sent = tables.outbox_sent(spark, folder).select(*jobs.OUTBOX_STORE.fieldNames())
     return store, sent
 

@@ -30,11 +30,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class ParquetStore:
-    """A Parquet table at ``path`` partitioned by ``partition_by``, with a declared schema."""
+    """A Parquet table at ``path`` partitioned by ``partition_by``, with a declared schema.
+
+    Writes are range-partitioned on ``order_by`` (the partition column first),
+    so every write task gets a balanced, contiguous slice: a few files per
+    date folder, and as many parallel writers as the data needs rather than
+    one per date.
+    """
 
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ("price_date",)
+    order_by: tuple[str, ...] = ("price_date", "product")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        cols = [c for c in self.order_by if c in self.schema.fieldNames()]
+        return rows.select(*self.schema.fieldNames()).repartitionByRange(*cols)
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
@@ -44,8 +55,7 @@ class ParquetStore:
         if self.exists(spark):
             return
         rows = initial if initial is not None else spark.createDataFrame([], self.schema)
-        rows = rows.select(*self.schema.fieldNames()).repartition(*self.partition_by)
-        rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(self.path)
+        self._clustered(rows).write.mode("errorifexists").partitionBy(*self.partition_by).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
@@ -56,8 +66,7 @@ class ParquetStore:
         batch = f"{self.path}/_batches/{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(batch)
         added = spark.read.schema(self.schema).parquet(batch)
-        clustered = added.repartition(*self.partition_by)
-        clustered.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self._clustered(added).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
         return added
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from gondola import schemas
-from gondola.functions.keys import product_key, reading_order
+from gondola.functions.keys import product_key, event_order
 from gondola.operators import extract
 from gondola.sources.store import ParquetStore, append_new_keys
 
@@ -26,7 +26,7 @@ def first_reading_per_key(batch: DataFrame) -> DataFrame:
     """Per (price_date, key), the first reading by (observed_at, reading_id); NaN stored as NULL."""
     keyed = batch.withColumn("product", product_key("product"))
     price = F.when(~F.isnan("price"), F.col("price"))
-    return keyed.groupBy("price_date", "product").agg(F.min_by(price, reading_order()).alias("price"))
+    return keyed.groupBy("price_date", "product").agg(F.min_by(price, event_order()).alias("price"))
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

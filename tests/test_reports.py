@@ -66,7 +66,7 @@ def test_daily_report_variants(spark):
 
 def test_outbox_once_per_day(spark, tmp_path):
     hist = _history(spark)
-    store = ParquetStore(str(tmp_path / "outbox"), jobs.OUTBOX_STORE, ("report_date",))
+    store = ParquetStore(str(tmp_path / "outbox"), jobs.OUTBOX_STORE, ("report_date",), ("report_date", "channel"))
     sent = spark.createDataFrame([("feed", day("2024-01-16"), 1, "headline", "made-up earlier message",
                                    dt.datetime(2024, 1, 16, 12))], jobs.OUTBOX_STORE)
     first = jobs.outbox_once_per_day(hist, store, day("2024-01-15"), day("2024-01-16"), sent)
