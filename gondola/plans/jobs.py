@@ -143,7 +143,7 @@ def daily_ingest(catalog: DataFrame, pages: DataFrame, store: ParquetStore, work
     last_run = pages.agg(F.max("price_date")).first()[0]
     if last_run is not None:
         snap = store.read(spark).select(F.lit(None).cast("long").alias("load_id"), "price_date", "product",
-                                        F.col("price").cast("double").alias("price"))
+                                        csv_io.export_price().alias("price"))
         history_snapshot(snap, f"{work}/snapshot", last_run)
     gate = missing_class_gate(observations)
     gate.write.mode("overwrite").parquet(f"{work}/gate")

@@ -75,6 +75,6 @@ MESSAGE = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
-# Statuses that the reference history would store as 0 ("unpriced") versus store nothing ("missing").
+# Statuses a zero-coded export stores as 0 ("unpriced") and those it leaves empty ("missing").
 UNPRICED_STATUSES = ["unavailable", "no_price_element", "no_number", "zero"]
 MISSING_STATUSES = ["no_page", "unknown_type", "no_container", "bad_number", "missing"]

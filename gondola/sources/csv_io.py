@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gondola.functions.money import to_price
+from gondola.schemas import UNPRICED_STATUSES
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -27,3 +28,11 @@ def status_coded(df: DataFrame, price: str = "price") -> DataFrame:
     p = F.col(price)
     status = F.when(p.isNull() | F.isnan(p), "missing").when(p == 0, "zero").otherwise("ok")
     return df.withColumn("status", status).withColumn(price, F.when(F.col("status") == "ok", to_price(p)))
+
+
+def export_price(price: str = "price", status: str = "status"):
+    """Double price of a status-coded row as exports hold it: the price, 0 when unpriced, NULL when missing."""
+    return (
+        F.when(F.col(status) == "ok", F.col(price).cast("double"))
+        .when(F.col(status).isin(*UNPRICED_STATUSES), F.lit(0.0))
+    )

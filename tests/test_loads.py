@@ -134,7 +134,7 @@ def test_catalogue_csv(spark, tmp_path):
     path = tmp_path / "catalogo.csv"
     # Made-up catalogue lines in the shop's CSV layout.
     path.write_text(
-        "producto;cantidad_g_ml;url_coto;tipo_producto;porcion\n"
+        "producto;cantidad;url;tipo;porcion\n"
         "Pan Frances;1000;u/pan;kilo;0.5\n"
         "Salchich¢n;6,75;u/sal;unidad;\n"
         "SalchichÂ¢n;-;u/sal2;unidad;1.25\n",
@@ -186,3 +186,11 @@ def test_page_stream_restart_and_daily_ingest_rerun(spark, tmp_path):
     assert gate[J2] == (2, 1, False)
     assert jobs.daily_ingest(catalog, pages, history, str(tmp_path / "ingest2")).count() == 0
     assert extract.daily_observations(catalog, pages).count() == 4
+
+
+def test_export_price_classes(spark):
+    from gondola.sources.csv_io import export_price
+
+    rows = [(1.5, "ok"), (None, "unavailable"), (None, "zero"), (None, "no_page"), (None, "bad_number")]
+    df = spark.createDataFrame(rows, "price decimal(18,2), status string")
+    assert [r[0] for r in df.select(export_price()).collect()] == [1.5, 0.0, 0.0, None, None]
