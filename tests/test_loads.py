@@ -189,8 +189,10 @@ def test_page_stream_restart_and_daily_ingest_rerun(spark, tmp_path):
 
 
 def test_export_price_classes(spark):
+    from decimal import Decimal
+
     from gondola.sources.csv_io import export_price
 
-    rows = [(1.5, "ok"), (None, "unavailable"), (None, "zero"), (None, "no_page"), (None, "bad_number")]
+    rows = [(Decimal("1.50"), "ok"), (None, "unavailable"), (None, "zero"), (None, "no_page"), (None, "bad_number")]
     df = spark.createDataFrame(rows, "price decimal(18,2), status string")
     assert [r[0] for r in df.select(export_price()).collect()] == [1.5, 0.0, 0.0, None, None]
