@@ -22,7 +22,7 @@ def to_price(value: Column) -> Column:
 
 def exact_pct_change(new: Column, old: Column) -> Column:
     """(new / old - 1) * 100 as an exact decimal; NULL when old is 0 or NULL."""
-    ratio = F.try_divide(new.cast(_RATIO_OPERAND), old.cast(_RATIO_OPERAND))
+    ratio = F.try_divide(new.try_cast(_RATIO_OPERAND), old.try_cast(_RATIO_OPERAND))
     return (ratio - F.lit(1)) * F.lit(100).cast("decimal(3,0)")
 
 
