@@ -21,7 +21,7 @@ def top_movers(changes: DataFrame, ok_periods: DataFrame, keys: list[str], k: in
     """Risers and fallers for each period of ``ok_periods`` (keys, matched_products).
 
     ``changes`` holds keys, product, change_exact and change_pct.  Output:
-    keys, side, pos, product, change_pct.
+    keys, side, pos, product, change_pct and the period's matched_products.
     """
     scoped = changes.join(ok_periods.select(*keys, "matched_products"), keys)
     desc = Window.partitionBy(*keys).orderBy(F.col("change_exact").desc(), F.col("product").asc())
@@ -29,7 +29,8 @@ def top_movers(changes: DataFrame, ok_periods: DataFrame, keys: list[str], k: in
     risers = (
         scoped.withColumn("rn", F.row_number().over(desc))
         .where(F.col("rn") <= k)
-        .select(*keys, F.lit("risers").alias("side"), F.col("rn").alias("pos"), "product", "change_pct")
+        .select(*keys, F.lit("risers").alias("side"), F.col("rn").alias("pos"), "product", "change_pct",
+                "matched_products")
     )
     taken = F.least(F.lit(k), F.col("matched_products"))
     fallers = (
@@ -41,6 +42,7 @@ def top_movers(changes: DataFrame, ok_periods: DataFrame, keys: list[str], k: in
             (taken - F.col("rn") + 1).cast("int").alias("pos"),
             "product",
             "change_pct",
+            "matched_products",
         )
     )
     return risers.unionByName(fallers).withColumn("pos", F.col("pos").cast("int"))

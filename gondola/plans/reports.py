@@ -29,9 +29,7 @@ def month_to_date_movers(history: DataFrame, ks: tuple[int, ...] = (FEED_K, CHAT
     mtd = pf.month_to_date_change(history).where(F.col("status") == "ok")
     changes = pf.month_to_date_changes_by_product(history)
     kmax = max(ks)
-    widest = mv.top_movers(changes, mtd, ["report_date"], kmax).join(
-        mtd.select("report_date", "matched_products"), "report_date"
-    )
+    widest = mv.top_movers(changes, mtd, ["report_date"], kmax)
     parts = []
     for k in ks:
         taken = F.least(F.lit(k), F.col("matched_products"))
