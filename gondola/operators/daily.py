@@ -62,16 +62,33 @@ def long_prices(readings: DataFrame) -> DataFrame:
     return daily_raw_prices(readings).select("price_date", "product", F.col("raw_price").alias("price"))
 
 
-def first_price_per_product(readings: DataFrame) -> DataFrame:
+# A key is hot when it holds more than 1 / MAX_HOT_KEYS of all readings, so
+# there are never more than MAX_HOT_KEYS hot keys.
+MAX_HOT_KEYS = 10_000
+
+
+def first_price_per_product(readings: DataFrame, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Every reading with its key's first usable price of the day and whether the key is matchable.
 
-    The join of readings to their daily price is keyed on (price_date, key);
-    adaptive execution splits the partitions of hot keys on the reading side.
+    Readings are joined to their (price_date, key) daily price.  A single
+    (date, key) may hold a large share of the feed, so hot keys are split
+    off: a key with more than 1/max_hot_keys of all readings is hot, there are
+    at most max_hot_keys of them, and their daily prices are broadcast so
+    their readings join where they are read.  Only the other keys shuffle.
     """
+    keys = ["price_date", "product"]
     # Replays are identical rows, so a hash distinct on the needed columns drops them.
     keyed = keyed_readings(readings).select("reading_id", "price_date", "product").distinct()
     first = daily_raw_prices(readings).withColumnRenamed("raw_price", "first_price")
-    return keyed.join(first, ["price_date", "product"], "left").select(
+    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    hot = counts.where(F.col("n") * F.lit(max_hot_keys) > total).select(*keys, F.lit(True).alias("hot"))
+    # Both broadcasts hold at most max_hot_keys rows.
+    tagged = keyed.join(F.broadcast(hot), keys, "left")
+    hot_first = F.broadcast(first.join(F.broadcast(hot), keys, "left_semi"))
+    hot_rows = tagged.where(F.col("hot").isNotNull()).drop("hot").join(hot_first, keys, "left")
+    cold_rows = tagged.where(F.col("hot").isNull()).drop("hot").join(first, keys, "left")
+    return hot_rows.unionByName(cold_rows).select(
         "reading_id",
         "price_date",
         "product",
