@@ -96,3 +96,14 @@ def test_first_zero_unmatches_the_day(spark):
     rows = [(D1, "x", 0, 1), (D1, "x", 120, 2), (D2, "x", 150)]
     first = daily.first_price_per_product(readings(spark, rows)).where(F.col("price_date") == D1).collect()
     assert {r.first_price for r in first} == {0.0} and not any(r.matched for r in first)
+
+
+def test_hot_key_split_gives_the_same_rows(spark):
+    rows = [(D1, "hot", 10 + i, i) for i in range(30)] + [(D1, "hot", None, -1)]
+    rows += [(D1, "cold", 5), (D2, "cold", 6), (D2, "hot", 0)]
+    df = readings(spark, rows)
+    split = sorted(daily.first_price_per_product(df, max_hot_keys=3).collect())
+    plain = sorted(daily.first_price_per_product(df, max_hot_keys=1).collect())
+    assert split == plain and len(split) == len(rows)
+    hot = {r.first_price for r in split if r.product == "hot" and r.price_date == D1}
+    assert hot == {10.0}
