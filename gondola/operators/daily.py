@@ -79,15 +79,25 @@ def first_price_per_product(readings: DataFrame, max_hot_keys: int = MAX_HOT_KEY
     keys = ["price_date", "product"]
     # Replays are identical rows, so a hash distinct on the needed columns drops them.
     keyed = keyed_readings(readings).select("reading_id", "price_date", "product").distinct()
-    first = daily_raw_prices(readings).withColumnRenamed("raw_price", "first_price")
-    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    hot = counts.where(F.col("n") * F.lit(max_hot_keys) > total).select(*keys, F.lit(True).alias("hot"))
-    # Both broadcasts hold at most max_hot_keys rows.
-    tagged = keyed.join(F.broadcast(hot), keys, "left")
-    hot_first = F.broadcast(first.join(F.broadcast(hot), keys, "left_semi"))
-    hot_rows = tagged.where(F.col("hot").isNotNull()).drop("hot").join(hot_first, keys, "left")
-    cold_rows = tagged.where(F.col("hot").isNull()).drop("hot").join(first, keys, "left")
+    usable = usable_price("price")
+    # One aggregate gives each key's first usable price and its reading count (replays
+    # included; the count only decides which keys are hot).
+    first = keyed_readings(readings).groupBy(*keys).agg(
+        F.min_by(F.col("price"), F.when(usable, event_order())).alias("first_price"),
+        F.count("*").alias("n"),
+    )
+    total = first.select(F.sum("n")).scalar()
+    # At most max_hot_keys rows: the broadcast is bounded whatever the input size.
+    hot_first = F.broadcast(
+        first.where(F.col("n") * F.lit(max_hot_keys) > total).select(*keys, "first_price", F.lit(True).alias("hot"))
+    )
+    tagged = keyed.join(hot_first, keys, "left")
+    hot_rows = tagged.where(F.col("hot").isNotNull()).drop("hot")
+    cold_rows = (
+        tagged.where(F.col("hot").isNull())
+        .drop("hot", "first_price")
+        .join(first.select(*keys, "first_price"), keys, "left")
+    )
     return hot_rows.unionByName(cold_rows).select(
         "reading_id",
         "price_date",
