@@ -18,8 +18,6 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root().rstrip("/")), folder)
     got = getattr(queries, name)(spark, path)
     expected = duck(path).execute(SQL[name]).fetchall()
     cols = [d[0] for d in duck(path).execute(SQL[name]).description]
