@@ -3,9 +3,9 @@
 Each function takes a SparkSession and the folder holding the input tables
 (``basket_catalog``, ``price_readings``, ``product_pages``,
 ``loaded_history``, ``wide_history``, ``report_periods``, ``outbox_sent``)
-and returns a DataFrame.  Parameters that a report fixes (product lists,
-run dates, the year of week numbers) are keyword arguments with the values
-the daily jobs use.
+and returns a DataFrame.  Values a report fixes (product lists, run dates,
+the year of week numbers) are the module constants below; the operators
+underneath take them as arguments, so other values need no change here.
 """
 
 from __future__ import annotations
