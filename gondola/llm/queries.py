@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from gondola.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from gondola.llm.jaccard import jaccard_components
+from gondola.llm.records import read_records, write_records
 from gondola.llm.winnowing import contaminated_words
+from gondola.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         F.expr("n_hit > 0 AND 20 * n_hit >= n_words").alias("contaminated"))
+
+
+def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [row.values.to_numpy() for row in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), batch.column(1), pa.array([len(x) for x in ids], pa.int64()),
+            pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64()),
+        ], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids as binary records and read the files back."""
+    files = write_records(
+        _table(spark, folder, "documents"), fresh_dir(spark, "records"), _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_records(files).mapInArrow(_id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
