@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.llm.bpe import BytePairEncoder, decode_ids, encode_texts
+from gondola.llm.contexttree import score_texts
 from gondola.llm.jaccard import jaccard_components
 from gondola.llm.records import read_records, write_records
 from gondola.llm.winnowing import contaminated_words
@@ -72,3 +73,16 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     files = write_records(
         _table(spark, folder, "documents"), fresh_dir(spark, "records"), _tokenizer("byte_bpe_50k.json"), end_id=2)
     return read_records(files).mapInArrow(_id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def _fold(parts: int):
+    """A document's fold: the checksum of its doc_id, as text, modulo parts."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by models that learn from four folds of five."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    scores = score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
