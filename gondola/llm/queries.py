@@ -8,13 +8,15 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from gondola.llm.contexttree import score_texts
 from gondola.llm.jaccard import jaccard_components
+from gondola.llm.nearest import nearest_neighbours
 from gondola.llm.records import read_records, write_records
+from gondola.llm.warc import read_packages, write_packages
 from gondola.llm.winnowing import contaminated_words
 from gondola.session import fresh_dir
 
@@ -27,6 +29,25 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _page_number(urn: str) -> Column:
+    return F.regexp_extract(urn, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record in ZIP packages and read the records back."""
+    packages = write_packages(_table(spark, folder, "pages"), fresh_dir(spark, "archives"))
+    return read_packages(packages).select(
+        _page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        _page_number("refers_to").alias("refers_to"), "url")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, F.col("id") % 20 == 0, k=20).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more of their 4-word shingles."""
     return jaccard_components(_table(spark, folder, "documents"), n=4, percent=85)
@@ -75,7 +96,7 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(files).mapInArrow(_id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def _fold(parts: int):
+def _fold(parts: int) -> Column:
     """A document's fold: the checksum of its doc_id, as text, modulo parts."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
