@@ -16,6 +16,7 @@ from gondola.llm.contexttree import score_texts
 from gondola.llm.jaccard import jaccard_components
 from gondola.llm.nearest import nearest_neighbours
 from gondola.llm.records import read_records, write_records
+from gondola.llm.toxicity import fit_toxicity, score_toxicity
 from gondola.llm.warc import read_packages, write_packages
 from gondola.llm.winnowing import contaminated_words
 from gondola.session import fresh_dir
@@ -101,6 +102,14 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity by a model that learns from two folds of three."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(_fold(3) != 1))
+    return score_toxicity(docs.select("doc_id", "text"), model, into="score").select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by models that learn from four folds of five."""
     docs = _table(spark, folder, "documents")
