@@ -36,20 +36,20 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | Non
     """Estimate the voters' accuracies and correlations by expectation-maximisation.
 
     votes is (texts, voters); start is a first guess at every text's
-    probability of label 1.  It stays half of the evidence in every round, so
+    probability of label 1.  It stays three quarters of the evidence in every round, so
     that the classes keep their meaning and do not turn into, say, languages.
     independent is the number of a voter that is known not to err with the
     others, such as a person's mark.
     """
     said, yes, guess = (votes != 0).astype(float), (votes > 0).astype(float), start.astype(float)
     for _ in range(rounds):
-        mixed = (guess + start) / 2
+        mixed = (guess + 3 * start) / 4
         classes = np.stack([1 - mixed, mixed])
         rates = (classes @ yes + 0.5) / (classes @ said + 1)
-        # What a voter says beyond what the label explains; voters alike in this are correlated.
+        # What a voter says beyond what the label explains; voters alike in this repeat each other.
         rest = said * (yes - mixed[:, None] * rates[1] - (1 - mixed[:, None]) * rates[0])
         spread = np.sqrt((rest**2).sum(0)) + 1e-9
-        weights = 1 / np.maximum(1, np.abs(rest.T @ rest / spread[:, None] / spread).sum(0))
+        weights = 1 / np.maximum(1, np.maximum(0, rest.T @ rest / spread[:, None] / spread).sum(0))
         if independent is not None:
             weights[independent] = 1
         model = LabelModel(float(np.clip(mixed.mean() if len(mixed) else 0.5, 1e-3, 1 - 1e-3)), rates, weights)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from gondola.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from gondola.llm.contexttree import score_texts
 from gondola.llm.jaccard import jaccard_components
+from gondola.llm.licences import scan_licences
 from gondola.llm.nearest import nearest_neighbours
+from gondola.llm.quality import fit_quality, score_quality
 from gondola.llm.records import read_records, write_records
 from gondola.llm.toxicity import fit_toxicity, score_toxicity
 from gondola.llm.warc import read_packages, write_packages
@@ -102,6 +104,17 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document from 0 (junk) to 1 (prose); 0.5 and more is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return score_quality(docs, fit_quality(docs)).select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity by a model that learns from two folds of three."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
