@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 PRICE = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
-_RATIO_OPERAND = "decimal(22,5)"
+_RATIO_OPERAND = "decimal(22,5)"  # leaves the most decimals for the ratio
 
 
 def to_price(value: Column) -> Column:
@@ -21,8 +21,13 @@ def to_price(value: Column) -> Column:
 
 
 def exact_pct_change(new: Column, old: Column) -> Column:
-    """(new / old - 1) * 100 as an exact decimal; NULL when old is 0 or NULL."""
-    ratio = F.try_divide(new.try_cast(_RATIO_OPERAND), old.try_cast(_RATIO_OPERAND))
+    """(new / old - 1) * 100 as a decimal; NULL when old is 0 or NULL.
+
+    Totals too large for the exact form are divided as they are, which keeps
+    four decimals of the percentage.
+    """
+    exact = F.try_divide(new.try_cast(_RATIO_OPERAND), old.try_cast(_RATIO_OPERAND))
+    ratio = F.coalesce(exact, F.try_divide(new.cast(TOTAL), old.cast(TOTAL)))
     return (ratio - F.lit(1)) * F.lit(100).cast("decimal(3,0)")
 
 

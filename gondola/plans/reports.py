@@ -96,7 +96,7 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
     out = out.withColumn("variant", variant).withColumn("month_name", cal.month_name_es("report_date"))
     headline = (
         F.when(F.col("variant") == "no_data",
-               F.format_string("Sin datos de precios para el %s.", F.col("report_date").cast("string")))
+               F.format_string("%s: sin datos de precios para el %s.", F.col("month_name"), F.col("report_date").cast("string")))
         .when(~ok, F.format_string("%s %s: no hay productos comparables con el día 1.",
                                    F.col("month_name"), F.col("report_date").cast("string")))
         .when(F.col("variant") == "month_close",

@@ -1,26 +1,49 @@
 """CSV exports of the history, rewritten whole on each run.
 
 Unpriced values export as 0 and missing values as an empty field; reading an
-export back with the declared schema gives the same rows.
+export back with the declared schema gives the same rows.  Texts keep their
+outer spaces and quotes.  A line break in a text is written as \\n or \\r, so
+that every row stays on one line and large files can be read in parts; a
+backslash is doubled, and an empty text is \\e.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from gondola.functions.money import to_price
 from gondola.schemas import UNPRICED_STATUSES
 
+_FORMAT = {"header": True, "dateFormat": "yyyy-MM-dd", "escape": '"',
+           "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _on_texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, StringType)})
+
+
+def _escaped(text: Column) -> Column:
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return F.when(text == "", "\\e").otherwise(text)
+
+
+def _restored(text: Column) -> Column:
+    plain = text
+    for written, read in (("\\\\", "\0"), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
+        plain = F.replace(plain, F.lit(written), F.lit(read))
+    return F.when(text == "\\e", "").otherwise(plain)
+
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row; dates as yyyy-MM-dd."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    _on_texts(df, _escaped).write.mode("overwrite").options(**_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return _on_texts(spark.read.schema(schema).options(**_FORMAT).csv(path), _restored)
 
 
 def status_coded(df: DataFrame, price: str = "price") -> DataFrame:

@@ -57,7 +57,6 @@ class JdbcLongTable:
             rows = rows.join(held, ["price_date", "product"], "left_anti")
         props = dict(self.properties)
         props.setdefault("batchsize", "10000")
-        props["createTableColumnTypes"] = "product VARCHAR(255)"
         rows.write.mode("errorifexists").parquet(staging)
         sent = spark.read.parquet(staging)
         sent.write.jdbc(self.url, self.table, mode="append", properties=props)

@@ -24,8 +24,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        # A folder without rows has no schema to infer, but it is there.
+        return error.getCondition() != "PATH_NOT_FOUND"
 
 
 @dataclass

@@ -100,6 +100,6 @@ def page_stream_ingest(spark: SparkSession, pages_path: str, catalog: DataFrame,
     def load(batch: DataFrame, batch_id: int) -> None:
         added.append(append_new_keys(store, page_observations(batch, lines), ["price_date", "product"]))
 
-    stream = file_stream(spark, pages_path, schemas.PAGES, files_per_batch=1)
+    stream = file_stream(spark, pages_path, schemas.PAGES)
     _run(stream, load, checkpoint)
     return _added(spark, store, added)
