@@ -179,9 +179,10 @@ def fit_context_tree(training: DataFrame) -> ContextTree:
     least = (grams.agg(F.sum("times")).first()[0] or 0) / NODES
 
     def decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        parts = [batch for batch in batches if len(batch)]
+        if not parts:
             return
+        table = pa.Table.from_batches(parts)
         codes, times = (table.column(c).to_numpy() for c in ("code", "times"))
         for depth in range(DEPTH + 1):
             for bit in range(8):

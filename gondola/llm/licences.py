@@ -49,12 +49,12 @@ def _bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return data, np.array([0, len(data)])
 
 
-def best_matches(words: Words, template: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+def best_matches(words: Words, template: np.ndarray, length: int, least: float) -> Iterator[tuple[int, int, float]]:
     """(text, word, coefficient) of the best passage in each text that is at least so much like the template.
 
-    template holds its distinct word pairs.  A passage has as many pairs as
-    the template, or what the text has; shorter texts that cannot reach the
-    coefficient are left out by their size.
+    template holds the distinct ones of its ``length`` word pairs.  A passage
+    has as many pairs, or what the text has; shorter texts that cannot reach
+    the coefficient are left out by their size.
     """
     pairs, size = _pairs(words), len(template)
     at = np.flatnonzero(np.isin(pairs, template))
@@ -63,7 +63,7 @@ def best_matches(words: Words, template: np.ndarray, least: float) -> Iterator[t
     room = words.counts[row] - 1
     inside = (at < last) & (2 * np.minimum(room, size) >= least * (room.clip(max=size) + size))
     at, row, last = at[inside], row[inside], last[inside]
-    end = np.minimum(at + size, last)
+    end = np.minimum(at + length, last)
     hits = np.searchsorted(at, end) - np.arange(len(at))
     best: dict[int, tuple[int, float]] = {}
     for k in np.flatnonzero(2 * hits >= least * (hits + size)).tolist():
@@ -89,7 +89,8 @@ def scan_licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     texts have none.  Notices of fewer than two words match nothing.  Other
     columns are ignored.
     """
-    templates = [(name, np.unique(_pairs(Words(*_bytes(text), ALPHANUMERIC)))) for name, text in notices]
+    pairs = [(name, _pairs(Words(*_bytes(text), ALPHANUMERIC))) for name, text in notices]
+    templates = [(name, np.unique(x), len(x)) for name, x in pairs if len(x)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_type = pa.list_(pa.struct([("licence", pa.string()), ("similarity", pa.float64()), ("word", pa.int64())]))
@@ -97,8 +98,8 @@ def scan_licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
             for first, data, offsets in text_slices(batch.column(1)):
                 words, texts = Words(data, offsets, ALPHANUMERIC), len(offsets) - 1
                 found: list[dict[str, tuple[float, int]]] = [{} for _ in range(texts)]
-                for name, template in templates:
-                    for text, word, dice in best_matches(words, template, least) if len(template) else ():
+                for name, template, length in templates:
+                    for text, word, dice in best_matches(words, template, length, least):
                         found[text][name] = max(found[text].get(name, (0.0, 0)), (dice, word))
                 listed = [sorted(({"licence": n, "similarity": d, "word": w} for n, (d, w) in x.items()),
                                  key=lambda y: (-y["similarity"], y["licence"])) for x in found]
