@@ -29,14 +29,12 @@ def first_reading_per_key(batch: DataFrame) -> DataFrame:
     return keyed.groupBy("price_date", "product").agg(F.min_by(price, event_order()).alias("price"))
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file stream over a folder of arriving files.
 
     A single local file is streamed as its folder filtered to that file name.
     """
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
