@@ -71,7 +71,14 @@ def parse_records(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, widt
 
 
 class LibraryMerge:
-    """Encodes distinct pieces of text with the tokenizers library."""
+    """Encodes distinct pieces of text with the tokenizers library.
+
+    The library spends more on a call's result than on a short piece, so
+    pieces go to it as the lines of small texts.  A line end is a token of
+    its own there and shows where a piece's tokens stop.
+    """
+
+    LINES = 64
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
@@ -79,12 +86,27 @@ class LibraryMerge:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole = data.tobytes()
         pieces = [whole[a:a + n].decode("utf-8") for a, n in zip(starts.tolist(), lengths.tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.fromiter((i for x in ids for i in x), np.int32), np.array([len(x) for x in ids], np.int64)
+        blank = np.array([x.isspace() for x in pieces], bool)  # would run into the line ends
+        lines = [x for x, alone in zip(pieces, blank.tolist()) if not alone]
+        alone = self._encode([pieces[i] for i in np.flatnonzero(blank)])
+        none = [np.zeros(0, np.int32)]
+        ids = np.concatenate(none + self._encode(["\n".join(lines[i:i + self.LINES]) + "\n" for i in range(0, len(lines), self.LINES)]))
+        ends = np.flatnonzero(ids == self.line_end)
+        counts = np.zeros(len(pieces), np.int64)
+        counts[~blank] = np.diff(ends, prepend=-1) - 1
+        counts[blank] = [len(x) for x in alone]
+        out, begin = np.zeros(counts.sum(), np.int32), np.cumsum(counts) - counts
+        out[ragged(begin[~blank], counts[~blank])] = np.delete(ids, ends)
+        out[ragged(begin[blank], counts[blank])] = np.concatenate(none + alone)
+        return out, counts
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
