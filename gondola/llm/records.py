@@ -178,5 +178,6 @@ def read_records(files: DataFrame, seed: int | None = None) -> DataFrame:
                             [pa.array(ids, mask=ids == _NO_ID), pa.array(token[rows]), lists(tokens.astype(np.int32), counts[rows])],
                             ["doc_id", "start", "token_ids"])
 
-    spread = files.select("path", "width", "first_token").repartition(F.col("path"))
+    # A plain number of partitions: Spark would merge those of so small a table, and one task would read all files.
+    spread = files.select("path", "width", "first_token").repartition(max(1, files.count()))
     return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>")

@@ -31,6 +31,8 @@ from gondola.llm.stored import stored
 PACKAGE_BYTES = 1 << 30
 #: Bytes of records that one range holds, and that one read takes.
 RANGE_BYTES, READ_BYTES = 8 << 20, 1 << 20
+#: Ranges that one task reads where there are more than cores.
+RANGES_A_TASK = 16
 
 RECORD = ("record_id string, record_type string, url string, payload binary, payload_bytes long, "
           "payload_digest string, refers_to string")
@@ -284,5 +286,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ranges = packages.select("path").repartition(F.col("path")).mapInArrow(find, "path string, start long, end long, packed boolean")
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORD)
+    # Plain numbers of partitions: Spark would merge those of so small tables, and one task would read all records.
+    spread = packages.select("path").repartition(max(1, packages.count()))
+    ranges = stored(spread.mapInArrow(find, "path string, start long, end long, packed boolean"), "record-ranges")
+    count = ranges.count()
+    tasks = max(count // RANGES_A_TASK, min(count, packages.sparkSession.sparkContext.defaultParallelism), 1)
+    return ranges.repartition(tasks).mapInArrow(read, RECORD)
