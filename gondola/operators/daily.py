@@ -71,34 +71,32 @@ def first_price_per_product(readings: DataFrame, max_hot_keys: int = MAX_HOT_KEY
     """Every reading with its key's first usable price of the day and whether the key is matchable.
 
     Readings are joined to their (price_date, key) daily price.  A single
-    (date, key) may hold a large share of the feed, so hot keys are split
-    off: a key with more than 1/max_hot_keys of all readings is hot, there are
-    at most max_hot_keys of them, and their daily prices are broadcast so
-    their readings join where they are read.  Only the other keys shuffle.
+    (date, key) may hold a large share of the feed, so a key with more than
+    1/max_hot_keys of all readings is hot; there are at most max_hot_keys of
+    them.  Their daily prices are broadcast, and in the join that follows
+    their readings carry a key that spreads them and meets nothing.  The feed
+    is read twice: for the daily prices, which are checkpointed, and for the join.
     """
     keys = ["price_date", "product"]
-    # Replays are identical rows, so a hash distinct on the needed columns drops them.
-    keyed = keyed_readings(readings).select("reading_id", "price_date", "product").distinct()
-    usable = usable_price("price")
-    # One aggregate gives each key's first usable price and its reading count (replays
-    # included; the count only decides which keys are hot).
-    first = keyed_readings(readings).groupBy(*keys).agg(
-        F.min_by(F.col("price"), F.when(usable, event_order())).alias("first_price"),
+    keyed = keyed_readings(readings)
+    # The reading count includes replays; it only decides which keys are hot.
+    first = keyed.groupBy(*keys).agg(
+        F.min_by(F.col("price"), F.when(usable_price("price"), event_order())).alias("first_price"),
         F.count("*").alias("n"),
-    )
+    ).checkpoint()
     total = first.select(F.sum("n")).scalar()
     # At most max_hot_keys rows: the broadcast is bounded whatever the input size.
-    hot_first = F.broadcast(
-        first.where(F.col("n") * F.lit(max_hot_keys) > total).select(*keys, "first_price", F.lit(True).alias("hot"))
-    )
-    tagged = keyed.join(hot_first, keys, "left")
-    hot_rows = tagged.where(F.col("hot").isNotNull()).drop("hot")
-    cold_rows = (
-        tagged.where(F.col("hot").isNull())
-        .drop("hot", "first_price")
-        .join(first.select(*keys, "first_price"), keys, "left")
-    )
-    return hot_rows.unionByName(cold_rows).select(
+    hot = F.broadcast(first.where(F.col("n") * F.lit(max_hot_keys) > total).select(
+        *keys, F.col("first_price").alias("hot_price"), F.lit(True).alias("hot")))
+    # Replays are identical rows, so a hash distinct on the needed columns drops them.
+    tagged = keyed.select("reading_id", *keys).distinct().join(hot, keys, "left")
+    is_hot = F.col("hot").isNotNull()
+    tagged = tagged.withColumn("on_date", F.when(~is_hot, F.col("price_date"))).withColumn(
+        "on_key", F.when(is_hot, F.col("reading_id").cast("string")).otherwise(F.col("product")))
+    others = first.select(F.col("price_date").alias("on_date"), F.col("product").alias("on_key"), "first_price")
+    priced = tagged.join(others, ["on_date", "on_key"], "left").withColumn(
+        "first_price", F.when(is_hot, F.col("hot_price")).otherwise(F.col("first_price")))
+    return priced.select(
         "reading_id",
         "price_date",
         "product",

@@ -109,6 +109,16 @@ def catalog_duplicate_keys(catalog: DataFrame) -> DataFrame:
     )
 
 
+def url_conflicts(lines: DataFrame) -> DataFrame:
+    """Lines (catalog, line_id, product_name, url) whose url is also held by another product key of their catalogue.
+
+    Pages are attached by url, so such lines would get each other's prices.
+    """
+    keyed = lines.where(F.col("url").isNotNull()).select("catalog", "line_id", product_key("product_name").alias("product"), "url")
+    shared = keyed.groupBy("catalog", "url").agg(F.countDistinct("product").alias("keys_on_url")).where("keys_on_url > 1")
+    return keyed.join(shared, ["catalog", "url"]).select("catalog", "line_id", "product", "url", "keys_on_url")
+
+
 def portions(catalog: DataFrame) -> DataFrame:
     """Basket portion per key (winning line), NULL portion kept."""
     return keyed_catalog(catalog).select("product", "portion")

@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from gondola import schemas
 from gondola.operators import daily, extract
 from gondola.plans import reports
+from gondola.session import fresh_dir
 from gondola.sources import csv_io
 from gondola.sources.jdbc import JdbcLongTable
-from gondola.sources.store import ParquetStore, append_new_keys
+from gondola.sources.store import ParquetStore, append_new_keys, without_stored_dates
 
-SNAPSHOT = T.StructType([T.StructField("snapshot_date", T.DateType()), *schemas.LOADED_HISTORY.fields])
 OUTBOX_STORE = T.StructType([*schemas.MESSAGE.fields, T.StructField("queued_at", T.TimestampType())])
 GATE = T.StructType([
     T.StructField("price_date", T.DateType()),
@@ -55,10 +55,12 @@ def long_table_append(incoming: DataFrame, run_date: dt.date, target, initial: D
 
     ``target`` is a ``JdbcLongTable`` (the remote database) or a
     ``ParquetStore`` with the same columns.  Other dates are never backfilled.
+    The remote insert keeps the rows it sends in the new folder ``staging``,
+    by default one in the session's checkpoint folder.
     """
     rows = incoming.where(F.col("price_date") == F.lit(run_date))
     if isinstance(target, JdbcLongTable):
-        return target.insert_new_pairs(rows, [run_date], staging)
+        return target.insert_new_pairs(rows, [run_date], staging or fresh_dir(rows.sparkSession, "remote-insert"))
     return pair_append(rows, target, initial)
 
 
@@ -67,15 +69,16 @@ def history_snapshot(history: DataFrame, root: str, run_date: dt.date) -> DataFr
     spark = history.sparkSession
     snap_date = run_date - dt.timedelta(days=1)
     # One partition value: every task writes its own file into the one folder, no shuffle.
-    rows = history.select(F.lit(snap_date).alias("snapshot_date"), *schemas.LOADED_HISTORY.fieldNames())
+    rows = history.select(F.lit(snap_date).alias("snapshot_date"), *history.columns)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(root)
     )
-    out = spark.read.schema(SNAPSHOT).parquet(root).where(F.col("snapshot_date") == F.lit(snap_date))
-    return out.select(*SNAPSHOT.fieldNames())
+    schema = T.StructType([T.StructField("snapshot_date", T.DateType()), *history.schema.fields])
+    out = spark.read.schema(schema).parquet(root).where(F.col("snapshot_date") == F.lit(snap_date))
+    return out.select(*schema.fieldNames())
 
 
 def history_csv_export(history: DataFrame, path: str) -> DataFrame:
@@ -134,23 +137,24 @@ def daily_ingest(catalog: DataFrame, pages: DataFrame, store: ParquetStore, work
     """Extract each run date's observations, snapshot, gate and append the dates not yet stored.
 
     The snapshot copies the store as it is before the load under the day
-    before the latest run date.  The gate result of every run date is written
+    before the latest run date.  Only pages of dates not yet stored are
+    parsed, once.  The gate result of each of these dates is written
     to ``work/gate``; with ``block_on_missing`` a failing date is not loaded.
     """
     spark = catalog.sparkSession
     store.create(spark, initial)
-    observations = extract.daily_observations(catalog, pages)
     last_run = pages.agg(F.max("price_date")).first()[0]
     if last_run is not None:
-        snap = store.read(spark).select(F.lit(None).cast("long").alias("load_id"), "price_date", "product",
-                                        csv_io.export_price().alias("price"))
-        history_snapshot(snap, f"{work}/snapshot", last_run)
+        history_snapshot(store.read(spark), f"{work}/snapshot", last_run)
+    extracted = fresh_dir(spark, "observations")
+    extract.daily_observations(catalog, without_stored_dates(store, pages)).write.parquet(extracted)
+    observations = spark.read.schema(schemas.OBSERVATION).parquet(extracted)
     gate = missing_class_gate(observations)
     gate.write.mode("overwrite").parquet(f"{work}/gate")
     gate = spark.read.schema(GATE).parquet(f"{work}/gate")
     if block_on_missing:
         observations = observations.join(gate.where("passed").select("price_date"), "price_date", "left_semi")
-    return append_new_keys(store, observations, ["price_date"])
+    return store.append_batch(observations)
 
 
 def report_publication(history: DataFrame, outbox: ParquetStore, first_date, last_date,

@@ -12,7 +12,7 @@ period, instead of materializing a periods table and replicating base rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions import calendar as cal
@@ -56,9 +56,22 @@ def month_to_date_change(history: DataFrame) -> DataFrame:
     return figures(frame, totals, ["report_date"])
 
 
-def month_close_change(history: DataFrame) -> DataFrame:
-    """Basket change from the first to the last day of every month with readings."""
-    dates = reading_dates(history)
+def is_month_end_point(date: str = "price_date") -> Column:
+    """Whether a date is the first or the last day of its month."""
+    return (F.dayofmonth(date) == 1) | (F.col(date) == cal.month_end(date))
+
+
+def is_week_end_point(date: str = "price_date") -> Column:
+    """Whether a date is a Monday or a Sunday."""
+    return F.weekday(date).isin(0, 6)
+
+
+def month_close_change(history: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Basket change from the first to the last day of every month with readings.
+
+    With all reading ``dates`` given, history needs to hold only the months' end points.
+    """
+    dates = reading_dates(history) if dates is None else dates
     frame = dates.select(cal.month_start("price_date").alias("month_start")).distinct()
     frame = frame.select(
         "month_start",
@@ -84,9 +97,9 @@ def week_matched(history: DataFrame) -> DataFrame:
     return pair_prices(rows, ["week_start"], is_mon, is_sun)
 
 
-def full_weeks(history: DataFrame) -> DataFrame:
+def full_weeks(dates: DataFrame) -> DataFrame:
     """Mondays m with m and m + 6 inside the span of reading dates."""
-    span = history.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))
+    span = dates.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))
     first = F.next_day(F.date_sub("lo", 1), "Mon")
     last = F.date_sub("hi", 6)
     seq = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
@@ -94,7 +107,7 @@ def full_weeks(history: DataFrame) -> DataFrame:
 
 
 def weekly_figures(history: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Monday-to-Sunday figures for the given week_start rows."""
+    """Monday-to-Sunday figures for the given week_start rows; needs only the history of Mondays and Sundays."""
     dates = reading_dates(history)
     frame = weeks.select(
         "week_start",
@@ -105,14 +118,15 @@ def weekly_figures(history: DataFrame, weeks: DataFrame) -> DataFrame:
     return figures(frame, totals_by(week_matched(history), ["week_start"]), ["week_start"])
 
 
-def weekly_change(history: DataFrame) -> DataFrame:
-    out = weekly_figures(history, full_weeks(history))
+def weekly_change(history: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Change of every full week; with all reading ``dates`` given, history needs to hold only Mondays and Sundays."""
+    out = weekly_figures(history, full_weeks(history if dates is None else dates))
     return out.withColumnRenamed("end_date", "week_end").withColumn("iso_week", cal.iso_week("week_start"))
 
 
-def week_over_week(history: DataFrame) -> DataFrame:
-    """On each Monday r, last week's (r-7..r-1) midpoint against the week before (r-14..r-8)."""
-    weeks = weekly_change(history)
+def week_over_week(history: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """On each Monday r, last week's (r-7..r-1) midpoint against the week before (r-14..r-8); see weekly_change."""
+    weeks = weekly_change(history, dates)
     last = weeks.select(
         F.col("week_start").alias("last_start"),
         F.col("midpoint").alias("last_midpoint"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gondola.functions import calendar as cal
 from gondola.operators import movers as mv
 from gondola.plans import periods as pf
+from gondola.session import checkpoint_root
 
 FEED_K = 4
 CHAT_K = 6
@@ -24,35 +25,31 @@ def calendar_dates(spark, first_date, last_date) -> DataFrame:
     return spark.range(1).select(F.explode(seq).alias("report_date"))
 
 
-def month_to_date_movers(history: DataFrame, ks: tuple[int, ...] = (FEED_K, CHAT_K)) -> DataFrame:
-    """Month-to-date risers and fallers for every ok report date, for each k in ``ks``."""
-    mtd = pf.month_to_date_change(history).where(F.col("status") == "ok")
-    changes = pf.month_to_date_changes_by_product(history)
+def month_to_date_movers(history: DataFrame, ks: tuple[int, ...] = (FEED_K, CHAT_K),
+                         changes: DataFrame | None = None) -> DataFrame:
+    """Month-to-date risers and fallers for every ok report date, for each k in ``ks``.
+
+    ``changes`` are the month-to-date figures of the history, where the caller has them already.
+    """
+    changes = pf.month_to_date_change(history) if changes is None else changes
     kmax = max(ks)
-    widest = mv.top_movers(changes, mtd, ["report_date"], kmax)
-    parts = []
-    for k in ks:
-        taken = F.least(F.lit(k), F.col("matched_products"))
-        wide_taken = F.least(F.lit(kmax), F.col("matched_products"))
-        # Fallers are the tail of the order: shift positions from the widest list.
-        shifted = F.when(F.col("side") == "risers", F.col("pos")).otherwise(F.col("pos") - (wide_taken - taken))
-        part = widest.select(
-            "report_date", F.lit(k).alias("k"), "side", shifted.cast("int").alias("pos"), "product", "change_pct"
-        ).where((F.col("pos") >= 1) & (F.col("pos") <= taken))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    widest = mv.top_movers(pf.month_to_date_changes_by_product(history), changes.where(F.col("status") == "ok"),
+                           ["report_date"], kmax)
+    # Every shorter list is a part of the widest; fallers are the tail of the order, so their positions move.
+    taken = F.least(F.col("k"), F.col("matched_products"))
+    moved = F.col("pos") - (F.least(F.lit(kmax), F.col("matched_products")) - taken)
+    out = widest.withColumn("k", F.explode(F.array(*map(F.lit, ks)))).withColumn("taken", taken).withColumn(
+        "pos", F.when(F.col("side") == "risers", F.col("pos")).otherwise(moved).cast("int"))
+    return out.where(F.col("pos").between(1, F.col("taken"))).select("report_date", "k", "side", "pos", "product", "change_pct")
 
 
 def _two(x: Column) -> Column:
     return F.format_string("%.2f", x)
 
 
-def _mover_texts(history: DataFrame, ks: tuple[int, ...]) -> DataFrame:
+def _mover_texts(history: DataFrame, ks: tuple[int, ...], changes: DataFrame) -> DataFrame:
     """Per ok report date, the rendered nonzero month-to-date movers for each k in ``ks``."""
-    nonzero = mv.nonzero_movers(month_to_date_movers(history, ks))
+    nonzero = mv.nonzero_movers(month_to_date_movers(history, ks, changes))
     texts = mv.side_texts(nonzero, ["report_date", "k"])
     cols = []
     for k in ks:
@@ -78,12 +75,14 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
         .join(start_has, "start_date", "left")
         .join(end_has, "report_date", "left")
     )
-    mtd = pf.month_to_date_change(history).select(
+    checkpoint_root(spark)
+    changes = pf.month_to_date_change(history).checkpoint()  # a row for each date, used three times
+    mtd = changes.select(
         "report_date", F.col("status").alias("mtd_status"), "matched_products", "change_pct", "midpoint"
     )
     out = (
         frame.join(mtd, "report_date", "left")
-        .join(_mover_texts(history, ks), "report_date", "left")
+        .join(_mover_texts(history, ks, changes), "report_date", "left")
         .join(unavailable_by_date(history), "report_date", "left")
     )
     no_data = ~(F.coalesce("has_start", F.lit(False)) & F.coalesce("has_end", F.lit(False)))
@@ -146,9 +145,12 @@ def unavailable_by_date(history: DataFrame) -> DataFrame:
     )
 
 
-def weekly_report(history: DataFrame) -> DataFrame:
-    """On each Monday: last week against the week before, and the change within last week."""
-    wow = pf.week_over_week(history)
+def weekly_report(history: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """On each Monday: last week against the week before, and the change within last week.
+
+    With all reading ``dates`` given, history needs to hold only Mondays and Sundays.
+    """
+    wow = pf.week_over_week(history, dates)
     vs_prior = F.when(
         F.col("pct").isNotNull(),
         F.format_string("Semana %d: la canasta %s %s%% respecto de la semana anterior.", F.col("week_label"),

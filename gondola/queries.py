@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola import schemas
 from gondola.functions import money
-from gondola.operators import basket, daily, extract, movers
-from gondola.plans import jobs, periods, reports
+from gondola.operators import basket, daily, extract, gaps, movers
+from gondola.plans import chained, jobs, periods, reports
 from gondola.session import checkpoint_root, fresh_dir
 from gondola.sources import csv_io, tables
 from gondola.sources.store import ParquetStore
@@ -39,19 +39,26 @@ WEEK_YEAR = 2024
 MOVERS_K = 4
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
+def _history(spark: SparkSession, folder: str, dates: Column | None = None) -> DataFrame:
     """The status-coded daily history, aggregated from the feed once and checkpointed.
 
     Comparisons and reports use the history in several branches; the
     checkpoint (in the session's checkpoint folder) keeps each branch from
-    scanning and aggregating the whole feed again.
+    scanning and aggregating the whole feed again.  With a condition on
+    price_date, readings of other dates are left out before the aggregate.
     """
     checkpoint_root(spark)
-    return daily.history_rows(tables.readings(spark, folder)).checkpoint()
+    readings = tables.readings(spark, folder)
+    return daily.history_rows(readings if dates is None else readings.where(dates)).checkpoint()
 
 
-def _periods(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.report_periods(spark, folder)
+def _compared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The daily history of the periods' start and end dates only, and the periods."""
+    checkpoint_root(spark)
+    periods_ = tables.report_periods(spark, folder)
+    dates = basket.endpoints(periods_).select("price_date").distinct()
+    readings = tables.readings(spark, folder).join(dates, "price_date", "left_semi")
+    return daily.history_rows(readings).checkpoint(), periods_
 
 
 # --- daily prices -----------------------------------------------------------
@@ -65,6 +72,7 @@ def priced_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_price_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     return daily.first_price_per_product(tables.readings(spark, folder))
 
 
@@ -97,49 +105,53 @@ def history_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return daily.history_sorted(daily.long_prices(tables.readings(spark, folder)))
 
 
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the runs of reading dates without a price."""
+    return gaps.history_gaps(_history(spark, folder))
+
+
 # --- two-date comparison ------------------------------------------------------
 
 def prices_on_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return basket.prices_on_dates(_history(spark, folder), _periods(spark, folder))
+    return basket.prices_on_dates(*_compared(spark, folder))
 
 
 def period_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return basket.period_coverage(_history(spark, folder), _periods(spark, folder))
+    return basket.period_coverage(*_compared(spark, folder))
 
 
 def matched_basket(spark: SparkSession, folder: str) -> DataFrame:
-    return basket.matched_basket(_history(spark, folder), _periods(spark, folder))
+    return basket.matched_basket(*_compared(spark, folder))
 
 
 def product_change(spark: SparkSession, folder: str) -> DataFrame:
-    out = basket.product_change(basket.matched_basket(_history(spark, folder), _periods(spark, folder)))
+    out = basket.product_change(basket.matched_basket(*_compared(spark, folder)))
     return out.select("period_id", "product", "start_price", "end_price", "change_pct")
 
 
 def basket_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return basket.basket_totals(_history(spark, folder), _periods(spark, folder))
+    return basket.basket_totals(*_compared(spark, folder))
 
 
 def basket_change(spark: SparkSession, folder: str) -> DataFrame:
-    out = basket.basket_change(_history(spark, folder), _periods(spark, folder))
+    out = basket.basket_change(*_compared(spark, folder))
     return out.select("period_id", "start_date", "end_date", "matched_products", "change_pct", "midpoint", "status")
 
 
 def basket_midpoint(spark: SparkSession, folder: str) -> DataFrame:
-    out = basket.basket_totals(_history(spark, folder), _periods(spark, folder))
+    out = basket.basket_totals(*_compared(spark, folder))
     mid = money.midpoint(F.col("start_total"), F.col("end_total"))
     return out.select("period_id", F.when(F.col("matched_products") > 0, mid).alias("midpoint"))
 
 
 def weighted_basket_change(spark: SparkSession, folder: str) -> DataFrame:
     portions = extract.portions(tables.catalog_scan(spark, folder))
-    out = basket.weighted_basket_change(_history(spark, folder), _periods(spark, folder), portions)
+    out = basket.weighted_basket_change(*_compared(spark, folder), portions)
     return out.select("period_id", "matched_products", "start_total", "end_total", "change_pct", "midpoint", "status")
 
 
 def _period_movers(spark: SparkSession, folder: str, k: int = MOVERS_K) -> DataFrame:
-    history = _history(spark, folder)
-    p = _periods(spark, folder)
+    history, p = _compared(spark, folder)
     ok = basket.basket_change(history, p).where(F.col("status") == "ok")
     changes = basket.product_change(basket.matched_basket(history, p))
     return movers.top_movers(changes, ok, ["period_id"], k), ok
@@ -172,23 +184,28 @@ def month_to_date_change(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("report_date", "start_date", "matched_products", "change_pct", "midpoint", "status")
 
 
+def basket_change_chained(spark: SparkSession, folder: str) -> DataFrame:
+    """The chained basket index on every reading date."""
+    return chained.basket_change_chained(_history(spark, folder))
+
+
 def month_close_change(spark: SparkSession, folder: str) -> DataFrame:
-    out = periods.month_close_change(_history(spark, folder))
+    out = periods.month_close_change(_history(spark, folder, periods.is_month_end_point()), _dates(spark, folder))
     return out.select("month_start", "month_end", "matched_products", "change_pct", "midpoint", "status")
 
 
 def weekly_change(spark: SparkSession, folder: str) -> DataFrame:
-    out = periods.weekly_change(_history(spark, folder))
+    out = periods.weekly_change(_history(spark, folder, periods.is_week_end_point()), _dates(spark, folder))
     return out.select("week_start", "week_end", "iso_week", "matched_products", "change_pct", "midpoint", "status")
 
 
 def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
-    out = periods.week_over_week(_history(spark, folder))
+    out = periods.week_over_week(_history(spark, folder, periods.is_week_end_point()), _dates(spark, folder))
     return out.drop("week_change_pct")
 
 
 def week_pair_compare(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.week_pair_compare(_history(spark, folder), WEEK_YEAR)
+    return periods.week_pair_compare(_history(spark, folder, periods.is_week_end_point()), WEEK_YEAR)
 
 
 def month_to_date_movers(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +263,7 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekly_report(_history(spark, folder))
+    return reports.weekly_report(_history(spark, folder, periods.is_week_end_point()), _dates(spark, folder))
 
 
 def publication_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,6 +284,14 @@ def catalog_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return extract.catalog_duplicate_keys(tables.catalog_scan(spark, folder))
 
 
+def catalog_url_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the current catalogue and of its revision that share their page address with another product."""
+    columns = ["line_id", "product_name", "url"]
+    current = tables.catalog_scan(spark, folder).withColumnRenamed("catalog_row", "line_id").select(F.lit("current").alias("catalog"), *columns)
+    revision = tables.read_table(spark, folder, "catalog_revision").select(F.lit("revision").alias("catalog"), *columns)
+    return extract.url_conflicts(current.unionByName(revision))
+
+
 def portion_price(spark: SparkSession, folder: str) -> DataFrame:
     priced = daily.priced_rows(tables.readings(spark, folder))
     return extract.portion_price(priced, extract.portions(tables.catalog_scan(spark, folder)))
@@ -318,7 +343,7 @@ def history_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_dates(spark: SparkSession, folder: str) -> DataFrame:
     stored = tables.loaded_history(spark, folder).select("price_date").distinct()
-    return _incoming(spark, folder).join(stored, "price_date", "left_anti")
+    return _incoming(spark, folder).join(F.broadcast(stored), "price_date", "left_anti")  # a row for each calendar date at most
 
 
 def new_date_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The remote table holds (price_date, product, price).  A load inserts only the
 (date, product) pairs it does not hold: the remote rows of the loaded dates
 are read with the date filter pushed into the database query, anti-joined
-with the incoming rows, and the rest are inserted in batches.  Spark creates
-the table on the first write, with a text product column.
+with the incoming rows, and the rest are inserted in batches.  The first load
+creates the table, with a text product column.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola import schemas
+
+
 @dataclass
 class JdbcLongTable:
     url: str
@@ -35,12 +38,10 @@ class JdbcLongTable:
             properties=self.properties,
         )
 
-    def exists(self, spark: SparkSession) -> bool:
-        try:
-            self.read(spark).schema
-            return True
-        except Exception:
-            return False
+    def create(self, spark: SparkSession) -> None:
+        """Create the table, empty, where the database does not have it."""
+        empty = spark.createDataFrame([], schemas.LONG_PRICE)
+        empty.write.jdbc(self.url, self.table, mode="ignore", properties=self.properties)
 
     def insert_new_pairs(self, incoming: DataFrame, dates: list, staging: str) -> DataFrame:
         """Insert incoming rows of ``dates`` whose (price_date, product) the table lacks; return them.
@@ -52,9 +53,10 @@ class JdbcLongTable:
         """
         spark = incoming.sparkSession
         rows = incoming.where(F.col("price_date").isin(dates)).select("price_date", "product", "price")
-        if self.exists(spark):
-            held = self.read(spark).where(F.col("price_date").isin(dates)).select("price_date", "product")
-            rows = rows.join(held, ["price_date", "product"], "left_anti")
+        # Any fault in reaching the table ends the load here: nothing is sent that was not compared.
+        self.create(spark)
+        held = self.read(spark).where(F.col("price_date").isin(dates)).select("price_date", "product")
+        rows = rows.join(held, ["price_date", "product"], "left_anti")
         props = dict(self.properties)
         props.setdefault("batchsize", "10000")
         rows.write.mode("errorifexists").parquet(staging)

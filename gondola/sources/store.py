@@ -1,11 +1,11 @@
 """Append-only Parquet stores that are safe to reload.
 
 Plain Parquet has no MERGE, so a load is an anti-join against what the store
-already holds, followed by an append.  Each load first writes exactly the
-rows it will add into a batch folder under ``_batches`` (hidden from readers
-of the store), then appends that batch; the batch is what the load returns,
-so the result stays fixed after the store has changed.  Loading the same
-input again finds every key present and appends nothing.
+already holds, followed by an append.  Every append is a partition of its
+own, ``load=<id>``, inside the date folders.  Its rows count only once the id
+is listed under ``_loads``: an append that was cut off stays unseen, and the
+next load adds its rows again.  A load returns the rows of its partition, so
+the result stays fixed after the store has changed.
 
 The stores assume one writer at a time.
 """
@@ -17,7 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from gondola.session import checkpoint_root
+
+LOAD = StructField("load", StringType())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -44,31 +49,40 @@ class ParquetStore:
     partition_by: tuple[str, ...] = ("price_date",)
     order_by: tuple[str, ...] = ("price_date", "product")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        cols = [c for c in self.order_by if c in self.schema.fieldNames()]
-        return rows.select(*self.schema.fieldNames()).repartitionByRange(*cols)
+    @property
+    def _finished(self) -> str:
+        return f"{self.path}/_loads/finished"
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(StructType([*self.schema.fields, LOAD])).parquet(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return path_exists(spark, self._finished)
 
     def create(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
         """Create the table when absent, from ``initial`` rows or empty."""
-        if self.exists(spark):
-            return
-        rows = initial if initial is not None else spark.createDataFrame([], self.schema)
-        self._clustered(rows).write.mode("errorifexists").partitionBy(*self.partition_by).parquet(self.path)
+        if not self.exists(spark):
+            self.append_batch(initial if initial is not None else spark.createDataFrame([], self.schema))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        """The rows of all finished loads."""
+        finished = F.broadcast(spark.read.schema(StructType([LOAD])).parquet(self._finished))  # one short row for each load
+        return self._rows(spark).join(finished, "load", "left_semi").select(*self.schema.fieldNames())
 
     def append_batch(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as one batch, append it to the table and return the batch as read back."""
-        spark = rows.sparkSession
-        batch = f"{self.path}/_batches/{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(batch)
-        added = spark.read.schema(self.schema).parquet(batch)
-        self._clustered(added).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
-        return added
+        """Append ``rows`` as one load and return them as read back."""
+        spark, load = rows.sparkSession, f"load-{uuid.uuid4().hex}"
+        order = [c for c in self.order_by if c in self.schema.fieldNames()]
+        clustered = rows.select(*self.schema.fieldNames()).repartitionByRange(*order).withColumn("load", F.lit(load))
+        clustered.write.mode("append").partitionBy(*self.partition_by, "load").parquet(self.path)
+        spark.createDataFrame([(load,)], StructType([LOAD])).coalesce(1).write.mode("append").parquet(self._finished)
+        return self._rows(spark).where(F.col("load") == load).select(*self.schema.fieldNames())
+
+
+def without_stored_dates(store: ParquetStore, incoming: DataFrame) -> DataFrame:
+    """The incoming rows of dates that the store does not hold; reads no column of the store but the date."""
+    held = store.read(incoming.sparkSession).select("price_date").distinct()
+    return incoming.join(F.broadcast(held), "price_date", "left_anti")  # one row for each calendar date at most
 
 
 def append_new_keys(store: ParquetStore, incoming: DataFrame, keys: list[str]) -> DataFrame:
@@ -78,7 +92,12 @@ def append_new_keys(store: ParquetStore, incoming: DataFrame, keys: list[str]) -
     only partly stored (first write wins); with ['price_date', 'product'] a
     partly stored day is completed.
     """
+    if keys == ["price_date"]:
+        return store.append_batch(without_stored_dates(store, incoming))
     spark = incoming.sparkSession
-    held = store.read(spark).select(*keys).distinct()
-    new = incoming.join(held, keys, "left_anti")
-    return store.append_batch(new)
+    checkpoint_root(spark)
+    incoming = incoming.checkpoint()  # read twice: for its dates and for its rows
+    # One value for each calendar date at most: only the date folders that the load touches are read.
+    dates = [r.price_date for r in incoming.select("price_date").distinct().collect()]
+    held = store.read(spark).where(F.col("price_date").isin(dates)).select(*keys)
+    return store.append_batch(incoming.join(held, keys, "left_anti"))
