@@ -21,14 +21,12 @@ def to_price(value: Column) -> Column:
 
 
 def exact_pct_change(new: Column, old: Column) -> Column:
-    """(new / old - 1) * 100 as a decimal; NULL when old is 0 or NULL.
+    """(new / old - 1) * 100 as a decimal; NULL when old is 0 or NULL, or an amount has over 17 digits before the point."""
+    return _percent(new.try_cast(_RATIO_OPERAND), old.try_cast(_RATIO_OPERAND))
 
-    Totals too large for the exact form are divided as they are, which keeps
-    four decimals of the percentage.
-    """
-    exact = F.try_divide(new.try_cast(_RATIO_OPERAND), old.try_cast(_RATIO_OPERAND))
-    ratio = F.coalesce(exact, F.try_divide(new.cast(TOTAL), old.cast(TOTAL)))
-    return (ratio - F.lit(1)) * F.lit(100).cast("decimal(3,0)")
+
+def _percent(new: Column, old: Column) -> Column:
+    return (F.try_divide(new, old) - F.lit(1)) * F.lit(100).cast("decimal(3,0)")
 
 
 def round2(value: Column) -> Column:
@@ -37,8 +35,13 @@ def round2(value: Column) -> Column:
 
 
 def pct_change(new: Column, old: Column) -> Column:
-    """Percent change rounded half-even to two places."""
-    return round2(exact_pct_change(new, old))
+    """Percent change rounded half-even to two places.
+
+    Totals too large for the exact form are divided as they are, which keeps
+    four decimals of the percentage.  The two meet only after rounding: a
+    common decimal type would cut the exact one short.
+    """
+    return F.coalesce(round2(exact_pct_change(new, old)), round2(_percent(new.cast(TOTAL), old.cast(TOTAL))))
 
 
 def midpoint(start_total: Column, end_total: Column) -> Column:

@@ -35,3 +35,10 @@ def test_a_store_without_rows_can_be_created_again(spark, tmp_path):
     store.create(spark)
     assert store.exists(spark) and store.read(spark).count() == 0
     assert not ParquetStore(str(tmp_path / "none"), store.schema).exists(spark)
+
+
+def test_change_just_above_a_half_rounds_up(spark):
+    row = spark.sql("SELECT CAST(1046550.01 AS DECIMAL(38,2)) AS new, CAST(1000000.00 AS DECIMAL(38,2)) AS old")
+    more = spark.sql("SELECT CAST(1046450.01 AS DECIMAL(38,2)) AS new, CAST(1000000.00 AS DECIMAL(38,2)) AS old")
+    got = row.unionByName(more).select(pct_change(F.col("new"), F.col("old"))).collect()
+    assert [r[0] for r in got] == [4.66, 4.65]
