@@ -1,6 +1,7 @@
 """Operators with an exact answer, against plain computations on small rows made up for the tests."""
 
 import base64
+import functools
 import hashlib
 import io
 import itertools
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gondola.llm import contexttree
 from gondola.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from gondola.llm.contexttree import score_texts
 from gondola.llm.jaccard import jaccard_components
@@ -189,3 +191,62 @@ def test_empty_tables(spark, docs, tmp_path):
     assert contaminated_words(docs, items.limit(0)).where("n_hit > 0").count() == 0
     vectors = spark.createDataFrame([], "id long, vector array<float>")
     assert nearest_neighbours(vectors, F.lit(True)).count() == 0
+
+
+def _code_length(training, text):
+    """Bits of a text by context-tree weighting over contexts of up to five bytes, one decision at a time."""
+    def stream(t):
+        return b"".join(b" " + w.encode() for w in words(t)) + b"\0"
+
+    def steps(t):
+        data = bytes(5) + stream(t)
+        for i in range(5, len(data)):
+            for bit in range(8):
+                yield data[i - 5:i], (1 << bit) | data[i] >> (8 - bit), data[i] >> (7 - bit) & 1
+
+    seen, children, counts = {}, {}, Counter()
+    for t, times in Counter(training).items():
+        for step, n in Counter(steps(t)).items():
+            counts[step] += n * times
+    for (before, prefix, one), times in counts.items():
+        for depth in range(6):
+            node = before[5 - depth:], prefix
+            seen.setdefault(node, [0, 0])[one] += times
+            if depth:
+                children.setdefault((before[6 - depth:], prefix), set()).add(node)
+
+    @functools.cache
+    def weighed(node):
+        """(log probability of what the node saw, its weight for its own estimate)"""
+        zeros, ones = seen[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if node not in children:
+            return own, 1
+        mixed = np.logaddexp(own, sum(weighed(c)[0] for c in children[node])) - math.log(2)
+        return mixed, math.exp(own - math.log(2) - mixed)
+
+    bits = 0
+    for before, prefix, one in steps(text):
+        p, rest = 0.5, 1
+        settled = 0
+        for depth in range(6):
+            node = before[5 - depth:], prefix
+            if node not in seen:
+                break
+            zeros, ones = seen[node]
+            estimate, itself = (ones + 0.5) / (zeros + ones + 1), weighed(node)[1]
+            p = settled + rest * estimate
+            settled, rest = settled + rest * itself * estimate, rest * (1 - itself)
+        bits -= math.log2(p if one else 1 - p)
+    return bits
+
+
+@pytest.mark.parametrize("common", [1 << 21, 50, 1])
+def test_rare_contexts_count_in_large_trainings(spark, monkeypatch, common):
+    monkeypatch.setattr(contexttree, "COMMON_CODES", common)
+    training = ["river stone " * 5_000] * 12 + ["a quokka met a numbat", "the quokka slept"]  # each rare word is one part in a million
+    texts = ["quokka", "numbat river", "Unseen wörds", "", "stone " * 40 + "zz " * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    got = {r.doc_id: r for r in score_texts(docs, spark.createDataFrame([(t,) for t in training], "text string")).collect()}
+    for i, text in enumerate(texts):
+        assert -got[i].score / math.log10(2) == pytest.approx(_code_length(training, text), rel=1e-6), text
