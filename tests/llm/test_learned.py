@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gondola.llm.labelmodel import fit_label_model
-from gondola.llm.licences import NOTICES, scan_licences
+from gondola.llm.licences import NOTICES, full_texts, scan_licences, versioned_notices
 from gondola.llm.quality import fit_quality, score_quality
 from gondola.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -66,3 +66,23 @@ def test_licence_notices(spark):
     for i, (name, _) in enumerate(NOTICES):
         assert (got[i].licence, got[i].similarity, got[i].licences[0].word) == (name, pytest.approx(1), 50)
     assert all(got[i].licence is None for i in (100, 101, 102, 103, 105))
+
+
+def test_licence_versions(spark):
+    random.seed(5)
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    expected = [
+        (["GPL-2.0"], header.format("General Public License", "2")),
+        (["GPL-3.0"], header.format("General Public License", "3")),
+        (["AGPL-3.0"], header.format("Affero General Public License", "3")),
+        (["LGPL-2.1"], header.format("Lesser General Public License", "2.1")),
+        (["GPL-3.0"], "This work is licensed under the GNU General Public License, version 3."),
+        ([], "This work is licensed under the GNU General Public License, version 7."),
+        (["CC-BY-SA-3.0"], "Licensed under CC BY-SA 3.0"),
+        (["GPL-2.0", "MIT"], header.format("General Public License", "2") + prose(30) + " Released under the MIT License"),
+        *(([name], text) for name, text in (*versioned_notices(), *full_texts())),
+    ]
+    rows = [(i, f"{prose(50)}\n{text}\n{prose(50)}") for i, (_, text) in enumerate(expected)]
+    got = {r.doc_id: sorted(x.licence for x in r.licences) for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: names for i, (names, _) in enumerate(expected)}
