@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.llm.alignment import Tables, alignment_scores, count_pairs, encode_twice
 from gondola.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from gondola.llm.contexttree import score_texts
 from gondola.llm.jaccard import jaccard_components
 from gondola.llm.licences import scan_licences
+from gondola.llm.lines import drop_repeated_lines
 from gondola.llm.nearest import nearest_neighbours
 from gondola.llm.quality import fit_quality, score_quality
 from gondola.llm.records import read_records, write_records
@@ -129,3 +131,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_fold(5) == 1, F.lit(False))
     scores = score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer correspond to those of a sentence-piece model in every document."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned, tables = encode_twice(_table(spark, folder, "documents"), *files), Tables.from_files(*files)
+    return alignment_scores(aligned, count_pairs(aligned, tables), tables)
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines of 40 characters or more that five documents have in common; the texts as digests."""
+    docs = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

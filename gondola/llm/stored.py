@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from gondola.session import fresh_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df to the session's shared checkpoint folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write df to the session's shared checkpoint folder and read it back; options are the Parquet writer's.
 
     Later stages start from the files, so a lost executor costs no earlier
     stage, and Spark knows the table's size when it plans the next join.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
