@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from gondola.llm.bpe import PieceCache
 from gondola.llm.records import LibraryMerge
 from gondola.llm.stored import stored
-from gondola.llm.textarrays import RAW, list_slices, lists, ragged, segment_hashes, text_slices
+from gondola.llm.textarrays import RAW, lists, ragged, segment_hashes, text_slices
 
 #: A pair of tokens is common when it makes up more than one in so many of all documents' pairs.
 COMMON = 1 << 18
 #: Words that a task remembers with their tokens.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
+#: Bytes of token ids compared at once.
+SLICE_BYTES = 1 << 18
 
 
 @dataclass
@@ -85,7 +87,9 @@ class PieceEncoder:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.tokens = piece_tokens(self.model)
         self.by_word = not any(b" " in t.lstrip(b" ") for t in self.tokens)
-        self.known: dict[bytes, list[int]] = {b" ": [self.model.piece_to_id("▁")]}
+        # Of each word, the tokens' numbers as 32-bit integers.
+        self.alone = {b" ": np.array([self.model.piece_to_id("▁")], np.int32).tobytes()}
+        self.known = dict(self.alone)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, how many each text has)."""
@@ -98,16 +102,28 @@ class PieceEncoder:
         ends, whole = np.append(starts[1:], len(data)), data.tobytes()
         words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         if len(self.known) > REMEMBERED:
-            self.known = {b" ": self.known[b" "]}
+            self.known = dict(self.alone)
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.model.encode([w[1:].decode() for w in new], num_threads=1)))
+        encoded = self.model.encode([w[1:].decode() for w in new], num_threads=1)
+        self.known.update((w, np.array(x, np.int32).tobytes()) for w, x in zip(new, encoded))
         found = [self.known[w] for w in words]
-        counts = np.array([len(x) for x in found], np.int64)
-        ids = np.fromiter((i for x in found for i in x), np.int32, counts.sum())
+        counts = np.array([len(x) // 4 for x in found], np.int64)
+        ids = np.frombuffer(b"".join(found), np.int32)
         per_text = np.diff(np.concatenate([[0], np.cumsum(counts[which])])[np.searchsorted(starts, offsets)])
         return ids[ragged((np.cumsum(counts) - counts)[which], counts[which])], per_text
 
 
+def _width(spelling: Spelling) -> str:
+    """How the ids of a vocabulary are stored: in 2 bytes where these are enough."""
+    return "<u2" if len(spelling.lengths) <= 1 << 16 else "<u4"
+
+
+def _packed(ids: np.ndarray, counts: np.ndarray, width: str) -> pa.Array:
+    data = ids.astype(width)
+    ends = np.concatenate([[0], np.cumsum(counts)]) * data.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
 def _spelled(ids: np.ndarray, counts: np.ndarray, spelling: Spelling, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each text's tokens, joined, are its bytes."""
     ends = np.concatenate([[0], np.cumsum(spelling.lengths[ids])])[np.concatenate([[0], np.cumsum(counts)])]
@@ -122,6 +138,8 @@ def _spelled(ids: np.ndarray, counts: np.ndarray, spelling: Spelling, data: np.n
 def encode_twice(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """row (a number of its own), doc_id, and the tokens a_ids and b_ids of each text with a space before it.
 
+    The ids are stored one after the other as little-endian unsigned integers, of 2 bytes where these are enough for the vocabulary.
+
     byte_level is the path of a byte-level BPE tokenizer file and pieces that
     of a sentence-piece model, on every machine.  Special tokens' names in texts are
     plain text.  Null and empty texts have no tokens, and neither have those
@@ -140,13 +158,13 @@ def encode_twice(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 for encoder, spelling in ((a, spelling_a), (b, spelling_b)):
                     ids, counts = encoder.encode(data, offsets)
                     some &= _spelled(ids, counts, spelling, data, offsets)
-                    sides.append((ids, counts))
+                    sides.append((ids, counts, _width(spelling)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, count), *(lists(ids[np.repeat(some, counts)], counts * some) for ids, counts in sides)],
+                    [batch.column(0).slice(first, count), *(_packed(ids[np.repeat(some, counts)], counts * some, width) for ids, counts, width in sides)],
                     ["doc_id", "a_ids", "b_ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, a_ids array<int>, b_ids array<int>")
+    encoded = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, a_ids binary, b_ids binary")
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()), "aligned", compression="zstd")
 
 
@@ -167,7 +185,7 @@ class Alignment:
         self.others = np.flatnonzero(~self.exact)
         #: The links of all other tokens: the position on the first side, and the pair as one number.
         self.at = np.repeat(self.others, self.links[self.others])
-        self.pair = a_ids[self.at].astype(np.int64) * len(tables.b.lengths) + b_ids[ragged(first[self.others], self.links[self.others])]
+        self.pair = a_ids[self.at] * len(tables.b.lengths) + b_ids[ragged(first[self.others], self.links[self.others])]
 
 
 @dataclass
@@ -186,10 +204,12 @@ class Tables:
 
     def slices(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """(rows, a_ids, their offsets, b_ids, their offsets) for runs of rows with columns a_ids and b_ids."""
-        for part, a_ids, a_offsets in list_slices(batch, batch.schema.get_field_index("a_ids")):
-            b_lists = part.column("b_ids")
-            b_offsets = b_lists.offsets.to_numpy()
-            yield part, a_ids, a_offsets, b_lists.flatten().to_numpy(), b_offsets - b_offsets[0]
+        columns = [(batch.column(name).view(pa.string()), np.dtype(_width(spelling))) for name, spelling in (("a_ids", self.a), ("b_ids", self.b))]
+        for first, data, offsets in text_slices(columns[0][0], SLICE_BYTES):
+            part = slice(first, first + len(offsets) - 1)
+            sides = [(data, offsets)] + [(d, o) for _, d, o in text_slices(columns[1][0][part], 1 << 31)]
+            ids = [x for (d, o), (_, width) in zip(sides, columns) for x in (np.frombuffer(d, width).astype(np.int64), o // width.itemsize)]
+            yield batch.slice(first, len(offsets) - 1), *ids
 
 
 def count_pairs(aligned: DataFrame, tables: Tables) -> DataFrame:
@@ -276,7 +296,7 @@ def alignment_scores(aligned: DataFrame, pairs: DataFrame, tables: Tables) -> Da
                 text = np.repeat(np.arange(texts), np.diff(offsets))
                 exact = np.flatnonzero(found.exact)
                 at = np.concatenate([exact, found.at])
-                pair = np.concatenate([a_ids[exact].astype(np.int64) * width + tables.partner[a_ids[exact]], found.pair])
+                pair = np.concatenate([a_ids[exact] * width + tables.partner[a_ids[exact]], found.pair])
                 place = np.searchsorted(known, pair)
                 there = known[place] == pair
                 docs = np.where(there, counts[place], 0)
