@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.components import connected_components
@@ -27,6 +27,8 @@ COMMON = 1000
 SMALL = 96
 #: Documents in a block, and columns multiplied at a time.
 BLOCK, COLUMNS = 1000, 4096
+#: Hash values by which documents outside all groups are left out before their texts are moved.
+BUCKETS = 1 << 19
 
 
 def _key_length(percent: int) -> int:
@@ -113,17 +115,49 @@ def _signatures(docs: DataFrame, n: int, common: np.ndarray, length: int) -> Dat
         sign, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
 
 
+def _size_class(size: Column, percent: int) -> Column:
+    """Sets so similar differ by one class at most; a little more than the ratio of their sizes makes up for rounding."""
+    return F.floor(F.log(size) / (math.log(100 / percent) * (1 + 1e-9) + 1e-9)).cast("int")
+
+
 def _sets(docs: DataFrame, n: int) -> DataFrame:
+    """node, part, size and grams, the set of n-grams, of docs with node, part and text."""
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(2)):
                 rows, grams = ngram_sets(Words(data, offsets, SPACED), n)
                 sizes = np.bincount(rows, minlength=len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).slice(first, len(sizes)) for k in (0, 1, 3)), lists(grams, sizes)],
-                    ["node", "part", "parts", "grams"])
+                    [*(batch.column(k).slice(first, len(sizes)) for k in (0, 1)), pa.array(sizes), lists(grams, sizes)],
+                    ["node", "part", "size", "grams"])
+
+    return docs.select("node", "part", "text").mapInArrow(gather, "node long, part long, size long, grams array<long>")
+
 
-    return docs.mapInArrow(gather, "node long, part long, parts int, grams array<long>")
+def _blocks(groups: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """part and blocks of each group that is too large for one product: by class of sizes, how many blocks it is dealt to."""
+    sized = groups.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    classes = sized.groupBy("component", _size_class(F.col("n_shingles"), percent).alias("class")).agg(F.count("*").alias("docs"))
+    entry = F.struct("class", F.ceil(F.col("docs") / BLOCK).cast("int").alias("blocks"))
+    return classes.groupBy("component").agg(F.sum("docs").alias("docs"), F.map_from_entries(F.collect_list(entry)).alias("blocks")).where(
+        F.col("docs") > BLOCK).select(F.col("component").alias("part"), "blocks")
+
+
+def _dealt(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Every set once for each block that it is multiplied with: those of its own class of sizes and of the classes next to it.
+
+    A group without blocks is one product.  first and second name the two
+    blocks of a product; is_second tells on which side a set stands.
+    """
+    sets = sets.join(blocks, "part", "left").withColumn("class", F.when(F.col("blocks").isNull(), 0).otherwise(_size_class(F.col("size"), percent)))
+    count = lambda k: F.coalesce(F.try_element_at("blocks", k), F.when(F.col("blocks").isNull() & (k == 0), 1).otherwise(0))
+    near = F.filter(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1), lambda k: count(k) > 0)
+    others = F.flatten(F.transform(near, lambda k: F.transform(F.sequence(F.lit(0), count(k) - 1), lambda j: F.struct(k.alias("class"), j.alias("block")))))
+    own = F.struct("class", F.pmod(F.xxhash64("node"), count(F.col("class"))).cast("int").alias("block"))
+    sets = sets.select("part", "node", "grams", own.alias("own"), F.explode(others).alias("other"))
+    return sets.select("part", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+                       (F.col("own") > F.col("other")).alias("is_second"), "node", "grams")
 
 
 def overlap_links(nodes: np.ndarray, owner: np.ndarray, grams: np.ndarray, percent: int, split: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +212,7 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     they share a key made of two n-grams that are neighbours in hash order.
     Groups that meet are multiplied in blocks, so a group of any size is
     spread over many tasks, and each block returns a spanning forest, not
-    pairs.
+    pairs.  Blocks whose sets differ too much in size for a link are not multiplied.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs, n, _common_ngrams(docs, n), _key_length(percent)), "signatures")
@@ -188,25 +222,22 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     meeting = members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     met = members.join(meeting.select("key", "b"), "key").where("node > b").select(F.col("node").alias("a"), "b")
     groups = connected_components(met)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    groups = groups.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("part"), "parts")
     groups = stored(groups, "groups")
-    texts = docs.join(groups, "doc_id").select(F.col("doc_id").alias("node"), "part", "text", "parts")
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    blocks = _sets(texts, n).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = blocks.select("part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "grams")
+    bucket = lambda node: F.pmod(F.xxhash64(node), F.lit(BUCKETS)).alias("bucket")
+    held = F.broadcast(groups.select(bucket("node")).distinct())  # at most BUCKETS numbers
+    texts = docs.withColumnRenamed("doc_id", "node").withColumn("bucket", bucket("node")).join(held, "bucket", "left_semi")
+    texts = texts.join(groups.withColumnRenamed("component", "part"), "node")
+    blocks = _dealt(_sets(texts, n), stored(_blocks(groups, signed, percent), "blocks"), percent)
 
     def multiply(table: pa.Table) -> pa.Table:
-        table = table.sort_by("own").combine_chunks()
-        own, node, grams = (table.column(c).combine_chunks() for c in ("own", "node", "grams"))
+        table = table.sort_by("is_second").combine_chunks()
+        second, node, grams = (table.column(c).combine_chunks() for c in ("is_second", "node", "grams"))
         sizes = np.diff(grams.offsets.to_numpy())
-        own = own.to_numpy()
-        split = int(np.searchsorted(own, own[-1]))
+        split = len(node) - second.true_count if second.true_count else 0
         a, b = overlap_links(node.to_numpy(), np.repeat(np.arange(len(sizes)), sizes), grams.flatten().to_numpy(), percent, split)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    links = blocks.groupBy("part", "i", "j").applyInArrow(multiply, "a long, b long")
+    links = blocks.groupBy("part", "first", "second").applyInArrow(multiply, "a long, b long")
     versions = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
     found = connected_components(links)
     versions = versions.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))

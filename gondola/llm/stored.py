@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gondola.session import fresh_dir
 
@@ -13,6 +13,16 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     Later stages start from the files, so a lost executor costs no earlier
     stage, and Spark knows the table's size when it plans the next join.
     """
-    path = fresh_dir(df.sparkSession, name)
+    return stored_at(df, fresh_dir(df.sparkSession, name), **options)
+
+
+def stored_at(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write df to a new folder and read it back."""
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that the caller has written with ``stored_at`` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
