@@ -29,6 +29,23 @@ def _percent(new: Column, old: Column) -> Column:
     return (F.try_divide(new, old) - F.lit(1)) * F.lit(100).cast("decimal(3,0)")
 
 
+def change_order(new: Column, old: Column) -> Column:
+    """A struct that sorts DECIMAL(18,2) prices by new / old exactly; NULL when old is 0 or NULL.
+
+    Long division gives the quotient and 36 decimals.  Two different ratios
+    of amounts below 10 ** 18 cents differ by more than 10 ** -36.
+    """
+    cents, digits = "decimal(18,0)", F.lit(10**18).cast("decimal(19,0)")
+    base = F.nullif(F.abs((old * 100).cast(cents)), F.lit(0).cast(cents))
+    rest = F.when(old < 0, -new).otherwise(new) * 100
+    parts = []
+    for name in ("whole", "high", "low"):
+        rest = rest.cast("decimal(38,0)")
+        parts.append(F.call_function("div", rest, base).alias(name))
+        rest = (rest % base).cast(cents) * digits
+    return F.when(base.isNotNull(), F.struct(*parts))
+
+
 def round2(value: Column) -> Column:
     """Round half-even to two places and return a DOUBLE, with -0.0 shown as 0.0."""
     return F.bround(value, 2).cast("double") + F.lit(0.0)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.money import TOTAL, exact_pct_change, midpoint, pct_change, round2
+from gondola.functions.money import TOTAL, change_order, exact_pct_change, midpoint, pct_change, round2
 
 
 def endpoints(periods: DataFrame) -> DataFrame:
@@ -80,9 +80,10 @@ def pair_prices(rows: DataFrame, keys: list[str], is_start: Column, is_end: Colu
 
 
 def product_change(matched: DataFrame) -> DataFrame:
-    """Matched rows with the exact and the rounded percent change."""
+    """Matched rows with the percent change, exact and rounded, and a key that sorts by the exact change."""
     exact = exact_pct_change(F.col("end_price"), F.col("start_price"))
-    return matched.withColumn("change_exact", exact).withColumn("change_pct", round2(F.col("change_exact")))
+    return matched.withColumn("change_exact", exact).withColumn("change_pct", round2(F.col("change_exact"))).withColumn(
+        "change_order", change_order(F.col("end_price"), F.col("start_price")))
 
 
 def totals_by(matched: DataFrame, keys: list[str], start: str = "start_price", end: str = "end_price") -> DataFrame:

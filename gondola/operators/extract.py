@@ -197,11 +197,11 @@ def daily_observations(catalog: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def extraction_failures(observations: DataFrame) -> DataFrame:
-    """Per run date and failure status: count and sorted distinct keys."""
+    """Per run date and failure status: count and sorted keys; observations are one per date and key."""
     return (
         observations.where(F.col("status") != "ok")
         .groupBy("price_date", "status")
-        .agg(F.countDistinct("product").alias("products"), F.sort_array(F.collect_set("product")).alias("product_list"))
+        .agg(F.count("product").alias("products"), F.sort_array(F.collect_list("product")).alias("product_list"))
     )
 
 

@@ -20,12 +20,12 @@ SIDES = ("risers", "fallers")
 def top_movers(changes: DataFrame, ok_periods: DataFrame, keys: list[str], k: int) -> DataFrame:
     """Risers and fallers for each period of ``ok_periods`` (keys, matched_products).
 
-    ``changes`` holds keys, product, change_exact and change_pct.  Output:
+    ``changes`` holds keys, product, change_order and change_pct.  Output:
     keys, side, pos, product, change_pct and the period's matched_products.
     """
     scoped = changes.join(ok_periods.select(*keys, "matched_products"), keys)
-    desc = Window.partitionBy(*keys).orderBy(F.col("change_exact").desc(), F.col("product").asc())
-    asc = Window.partitionBy(*keys).orderBy(F.col("change_exact").asc(), F.col("product").desc())
+    desc = Window.partitionBy(*keys).orderBy(F.col("change_order").desc(), F.col("product").asc())
+    asc = Window.partitionBy(*keys).orderBy(F.col("change_order").asc(), F.col("product").desc())
     risers = (
         scoped.withColumn("rn", F.row_number().over(desc))
         .where(F.col("rn") <= k)

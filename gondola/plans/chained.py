@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions import calendar as cal
+from gondola.functions.money import pct_change
 from gondola.operators.basket import pair_prices, totals_by
 
 
@@ -44,5 +45,5 @@ def basket_change_chained(history: DataFrame) -> DataFrame:
     base = F.first(start).over(Window.partitionBy(cal.month_start("price_date")).orderBy("price_date"))
     return out.select(
         "price_date", "base_date", F.coalesce("matched_products", F.lit(0)).cast("long").alias("matched_products"),
-        F.when(F.col("ok"), _percent(F.col("link"))).alias("link_pct"), "index_value",
+        F.when(F.col("ok"), pct_change(F.col("end_total"), F.col("start_total"))).alias("link_pct"), "index_value",
         _percent(F.col("index_value") / base).alias("month_change_pct"), F.when(F.col("ok"), "ok").otherwise("no_match").alias("status"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gondola import schemas
 from gondola.functions import money
-from gondola.operators import basket, daily, extract, gaps, movers
+from gondola.operators import basket, categories, cost, daily, extract, gaps, movers, reconciliation, spells
 from gondola.plans import chained, jobs, periods, reports
 from gondola.session import checkpoint_root, fresh_dir
 from gondola.sources import csv_io, tables
@@ -110,6 +110,21 @@ def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.history_gaps(_history(spark, folder))
 
 
+def price_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each product kept one price."""
+    return spells.price_spells(daily.daily_raw_prices(tables.readings(spark, folder)))
+
+
+def basket_cost_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """What the basket costs each day, with last known prices for products not priced that day."""
+    return cost.basket_cost_daily(_history(spark, folder), extract.portions(tables.catalog_scan(spark, folder)))
+
+
+def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates and products on which the readings and the remote history disagree."""
+    return reconciliation.reconcile(_incoming(spark, folder), reconciliation.first_loaded(tables.loaded_history(spark, folder)))
+
+
 # --- two-date comparison ------------------------------------------------------
 
 def prices_on_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +165,12 @@ def weighted_basket_change(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("period_id", "matched_products", "start_total", "end_total", "change_pct", "midpoint", "status")
 
 
+def basket_change_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket change of every report period by shelf category."""
+    revision = tables.read_table(spark, folder, "catalog_revision")
+    return categories.basket_change_by_category(*_compared(spark, folder), categories.product_categories(revision))
+
+
 def _period_movers(spark: SparkSession, folder: str, k: int = MOVERS_K) -> DataFrame:
     history, p = _compared(spark, folder)
     ok = basket.basket_change(history, p).where(F.col("status") == "ok")

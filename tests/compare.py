@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["basket_catalog", "price_readings", "product_pages", "loaded_history", "wide_history",
-          "report_periods", "outbox_sent"]
+          "report_periods", "outbox_sent", "catalog_revision"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
