@@ -136,34 +136,57 @@ def daily_ingest(catalog: DataFrame, pages: DataFrame, store: ParquetStore, work
                  initial: DataFrame | None = None, block_on_missing: bool = False) -> DataFrame:
     """Extract each run date's observations, snapshot, gate and append the dates not yet stored.
 
-    The snapshot copies the store as it is before the load under the day
-    before the latest run date.  Only pages of dates not yet stored are
-    parsed, once.  The gate result of each of these dates is written
-    to ``work/gate``; with ``block_on_missing`` a failing date is not loaded.
+    Only pages of dates not yet stored are parsed, once.  If there are any,
+    the store is first copied as it is, under the day before the latest of
+    them, to ``work/snapshot``.  The gate result of each of these dates is written to
+    ``work/gate``; with ``block_on_missing`` a failing date is not loaded.  A
+    rerun finds nothing to load and leaves earlier snapshots and gate results as they are.
     """
     spark = catalog.sparkSession
     store.create(spark, initial)
+    pages = without_stored_dates(store, pages)
     last_run = pages.agg(F.max("price_date")).first()[0]
-    if last_run is not None:
-        history_snapshot(store.read(spark), f"{work}/snapshot", last_run)
+    if last_run is None:
+        return spark.createDataFrame([], store.schema)
+    history_snapshot(store.read(spark), f"{work}/snapshot", last_run)
     extracted = fresh_dir(spark, "observations")
-    extract.daily_observations(catalog, without_stored_dates(store, pages)).write.parquet(extracted)
+    extract.daily_observations(catalog, pages).write.parquet(extracted)
     observations = spark.read.schema(schemas.OBSERVATION).parquet(extracted)
     gate = missing_class_gate(observations)
-    gate.write.mode("overwrite").parquet(f"{work}/gate")
-    gate = spark.read.schema(GATE).parquet(f"{work}/gate")
+    gate.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("price_date").parquet(f"{work}/gate")
     if block_on_missing:
-        observations = observations.join(gate.where("passed").select("price_date"), "price_date", "left_semi")
+        passed = spark.read.schema(GATE).parquet(f"{work}/gate").where("passed").select("price_date")
+        observations = observations.join(passed, "price_date", "left_semi")
     return store.append_batch(observations)
 
 
+def daily_run(catalog: DataFrame, pages: DataFrame, store: ParquetStore, work: str, initial: DataFrame | None = None, k: int = 4) -> DataFrame:
+    """Load the run dates that the stored history lacks and report each from it; a rerun loads and reports nothing.
+
+    One row for each new date: the month-to-date change, the k biggest risers
+    and fallers, and the products without a price.  Of the store only the new dates
+    and the first days of their months are read.
+    """
+    spark = catalog.sparkSession
+    added = daily_ingest(catalog, pages, store, work, initial)
+    new = [r.price_date for r in added.select("price_date").distinct().collect()]  # one value for each calendar date at most
+    return reports.run_report(store.read(spark).where(F.col("price_date").isin({*new, *(d.replace(day=1) for d in new)})), new, k)
+
+
+def _unqueued(history: DataFrame, outbox: ParquetStore, first_date, last_date) -> DataFrame:
+    """The due messages that the outbox lacks; only dates with a channel to serve are composed."""
+    queued = outbox.read(history.sparkSession).select("channel", "report_date").distinct()
+    due = reports.unserved_dates(queued, first_date, last_date)
+    plan = reports.publication_plan(history, first_date, last_date, due)
+    return reports.unqueued_messages(plan, queued).withColumn("queued_at", F.current_timestamp())
+
+
 def report_publication(history: DataFrame, outbox: ParquetStore, first_date, last_date,
                        initial: DataFrame | None = None) -> DataFrame:
     """Compose every date's messages and append those of (channel, date) pairs not yet queued."""
     spark = history.sparkSession
     outbox.create(spark, initial)
-    plan = reports.publication_plan(history, first_date, last_date)
-    new = reports.unqueued_messages(plan, outbox.read(spark)).withColumn("queued_at", F.current_timestamp())
+    new = _unqueued(history, outbox, first_date, last_date)
     return outbox.append_batch(new).select(*schemas.MESSAGE.fieldNames())
 
 
@@ -172,8 +195,5 @@ def outbox_once_per_day(history: DataFrame, outbox: ParquetStore, first_date, la
     """Per (channel, date) not yet queued, the planned message count; appends those messages."""
     spark = history.sparkSession
     outbox.create(spark, initial)
-    plan = reports.publication_plan(history, first_date, last_date)
-    queued = outbox.read(spark)
-    new = reports.unqueued_messages(plan, queued).withColumn("queued_at", F.current_timestamp())
-    added = outbox.append_batch(new)
+    added = outbox.append_batch(_unqueued(history, outbox, first_date, last_date))
     return added.groupBy("channel", "report_date").agg(F.count("*").cast("int").alias("messages"))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from gondola.functions import calendar as cal
 from gondola.operators import movers as mv
 from gondola.plans import periods as pf
+from gondola.schemas import UNPRICED_STATUSES
 from gondola.session import checkpoint_root
 
 FEED_K = 4
 CHAT_K = 6
+CHANNELS = ("feed", "chat")
 
 
 def calendar_dates(spark, first_date, last_date) -> DataFrame:
@@ -59,14 +61,18 @@ def _mover_texts(history: DataFrame, ks: tuple[int, ...], changes: DataFrame) ->
     return texts.groupBy("report_date").agg(*cols)
 
 
-def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] = (FEED_K,)) -> DataFrame:
-    """Daily report facts for every calendar date, with mover texts for each k in ``ks``.
+def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] = (FEED_K,), only: DataFrame | None = None) -> DataFrame:
+    """Daily report facts for every calendar date, or only those given, with mover texts for each k in ``ks``.
 
     Columns risers_text_<k> and fallers_text_<k> hold each side's text; the
     month-to-date figures and movers are computed once for all k.
     """
     spark = history.sparkSession
     dates = calendar_dates(spark, first_date, last_date)
+    if only is not None:
+        dates = dates.join(only, "report_date", "left_semi")
+        needed = only.select(F.explode(F.array("report_date", cal.month_start("report_date"))).alias("price_date")).distinct()
+        history = history.join(needed, "price_date", "left_semi")
     have = pf.reading_dates(history)
     start_has = have.select(F.col("price_date").alias("start_date"), F.lit(True).alias("has_start"))
     end_has = have.select(F.col("price_date").alias("report_date"), F.lit(True).alias("has_end"))
@@ -76,7 +82,10 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
         .join(end_has, "report_date", "left")
     )
     checkpoint_root(spark)
-    changes = pf.month_to_date_change(history).checkpoint()  # a row for each date, used three times
+    changes = pf.month_to_date_change(history)
+    if only is not None:
+        changes = changes.join(only, "report_date", "left_semi")
+    changes = changes.checkpoint()  # a row for each date, used three times
     mtd = changes.select(
         "report_date", F.col("status").alias("mtd_status"), "matched_products", "change_pct", "midpoint"
     )
@@ -171,10 +180,37 @@ def _msg(kind: str, text: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), text.cast("string").alias("text"))
 
 
-def publication_plan(history: DataFrame, first_date, last_date) -> DataFrame:
-    """The ordered messages due on every date for the feed and chat channels."""
-    feed = report_rows(history, first_date, last_date, (FEED_K, CHAT_K))
-    weekly = weekly_report(history).select("report_date", "line_vs_prior", "line_within")
+def unserved_dates(queued: DataFrame, first_date, last_date) -> DataFrame:
+    """The calendar dates on which a channel has nothing queued yet; queued has one row for each channel and report_date."""
+    served = queued.where(F.col("channel").isin(*CHANNELS)).groupBy("report_date").count().where(F.col("count") == len(CHANNELS))
+    return calendar_dates(queued.sparkSession, first_date, last_date).join(served, "report_date", "left_anti")
+
+
+def run_report(history: DataFrame, new: list, k: int = FEED_K) -> DataFrame:
+    """The report of each date in ``new``: month-to-date change, biggest movers and unpriced products, as lists in order.
+
+    ``history`` needs to hold these dates and the first days of their months.
+    """
+    changes = pf.month_to_date_change(history).where(F.col("report_date").isin(new))
+    movers = month_to_date_movers(history, (k,), changes)
+    lists = movers.groupBy("report_date").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("pos", "product"))))["product"].alias(side) for side in mv.SIDES])
+    unpriced = history.where(F.col("status").isin(UNPRICED_STATUSES)).groupBy(F.col("price_date").alias("report_date")).agg(
+        F.sort_array(F.collect_list("product")).alias("unavailable"))
+    none = F.array().cast("array<string>")
+    return changes.join(lists, "report_date", "left").join(unpriced, "report_date", "left").select(
+        "report_date", "start_date", "status", "matched_products", "change_pct", "midpoint",
+        *[F.coalesce(c, none).alias(c) for c in (*mv.SIDES, "unavailable")])
+
+
+def publication_plan(history: DataFrame, first_date, last_date, only: DataFrame | None = None) -> DataFrame:
+    """The ordered messages due on every date, or only those given, for the feed and chat channels."""
+    feed = report_rows(history, first_date, last_date, (FEED_K, CHAT_K), only)
+    ends, dates = history, None
+    if only is not None:  # the first and last days of both weeks before a Monday
+        needed = only.select(F.explode(F.array(*[F.date_sub("report_date", n) for n in (14, 8, 7, 1)])).alias("price_date")).distinct()
+        ends, dates = history.join(needed, "price_date", "left_semi"), pf.reading_dates(history)
+    weekly = weekly_report(ends, dates).select("report_date", "line_vs_prior", "line_within")
     rows = feed.join(weekly, "report_date", "left")
     d = F.col("report_date")
     no_data_text = F.format_string("Hoy %s no hay datos de precios para informar.", d.cast("string"))

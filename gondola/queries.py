@@ -14,11 +14,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from gondola import schemas
 from gondola.functions import money
 from gondola.operators import basket, categories, cost, daily, extract, gaps, movers, reconciliation, spells
-from gondola.plans import chained, jobs, periods, reports
+from gondola.plans import catalog, chained, jobs, periods, quarantine, reports, revisions
 from gondola.session import checkpoint_root, fresh_dir
 from gondola.sources import csv_io, tables
 from gondola.sources.store import ParquetStore
@@ -291,6 +292,12 @@ def publication_plan(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publication_plan(_history(spark, folder), REPORT_FIRST, REPORT_LAST)
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's month-to-date change as known that day and as it stands with late readings."""
+    checkpoint_root(spark)
+    return revisions.report_revisions(revisions.dated_history(tables.readings(spark, folder)).checkpoint(), tables.outbox_sent(spark, folder))
+
+
 # --- pages and catalogue --------------------------------------------------------
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,6 +320,12 @@ def catalog_url_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return extract.url_conflicts(current.unionByName(revision))
 
 
+def catalog_release(spark: SparkSession, folder: str) -> DataFrame:
+    """What the catalogue revision does to each product; writes the next catalogue and the lines held back."""
+    revision = tables.read_table(spark, folder, "catalog_revision")
+    return catalog.release_catalog(tables.catalog_scan(spark, folder), revision, fresh_dir(spark, "catalog-release"))
+
+
 def portion_price(spark: SparkSession, folder: str) -> DataFrame:
     priced = daily.priced_rows(tables.readings(spark, folder))
     return extract.portion_price(priced, extract.portions(tables.catalog_scan(spark, folder)))
@@ -424,6 +437,23 @@ def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
                              work, initial)
 
 
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the stored history by the run dates that it lacks and report each of them."""
+    work = fresh_dir(spark, "run")
+    store = ParquetStore(f"{work}/history", schemas.OBSERVATION)
+    initial = csv_io.status_coded(reconciliation.first_loaded(tables.loaded_history(spark, folder)))
+    return jobs.daily_run(tables.catalog_scan(spark, folder), tables.product_pages(spark, folder), store, work, initial, MOVERS_K)
+
+
+def price_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted prices held back because they are far from the product's usual one; all others go to the history."""
+    work = fresh_dir(spark, "checked-load")
+    held = StructType([*schemas.OBSERVATION.fields[:3], StructField("usual_price", DecimalType(18, 2))])
+    checkpoint_root(spark)
+    return quarantine.load_checked(daily_observations(spark, folder).checkpoint(), ParquetStore(f"{work}/history", schemas.OBSERVATION),
+                                   ParquetStore(f"{work}/quarantine", held))
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "incremental")
     store = ParquetStore(f"{work}/history", schemas.LONG_PRICE)
