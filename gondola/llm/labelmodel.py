@@ -32,18 +32,23 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds + np.log(self.prior / (1 - self.prior)), -40, 40)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | None = None, rounds: int = 30) -> LabelModel:
+def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | None = None, rounds: int = 30, trust: float = 0.9) -> LabelModel:
     """Estimate the voters' accuracies and correlations by expectation-maximisation.
 
     votes is (texts, voters); start is a first guess at every text's
-    probability of label 1.  It stays three quarters of the evidence in every round, so
-    that the classes keep their meaning and do not turn into, say, languages.
-    independent is the number of a voter that is known not to err with the
-    others, such as a person's mark.
+    probability of label 1.
+
+    independent is the number of a voter that does not err with the others,
+    such as a person's mark.  What the others say about a text tells how often it is
+    right, and it is taken to be right at least as often as trust says; that
+    keeps the classes' meaning, while marks that many others contradict are
+    overruled.  Without such a voter the first guess stays three quarters of
+    the evidence in every round, so that the classes do not turn into, say, languages.
     """
-    said, yes, guess = (votes != 0).astype(float), (votes > 0).astype(float), start.astype(float)
+    said, yes = (votes != 0).astype(np.float32), (votes > 0).astype(np.float32)
+    guess = others = start.astype(np.float32)
     for _ in range(rounds):
-        mixed = (guess + 3 * start) / 4
+        mixed = guess if independent is not None else (guess + 3 * start.astype(np.float32)) / 4
         classes = np.stack([1 - mixed, mixed])
         rates = (classes @ yes + 0.5) / (classes @ said + 1)
         # What a voter says beyond what the label explains; voters alike in this repeat each other.
@@ -52,8 +57,15 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | Non
         weights = 1 / np.maximum(1, np.maximum(0, rest.T @ rest / spread[:, None] / spread).sum(0))
         if independent is not None:
             weights[independent] = 1
-        model = LabelModel(float(np.clip(mixed.mean() if len(mixed) else 0.5, 1e-3, 1 - 1e-3)), rates, weights)
-        before, guess = guess, model.posterior(votes)
+            judged = np.stack([1 - others, others])
+            right = (judged @ yes[:, independent] + 0.5) / (judged @ said[:, independent] + 1)
+            rates[:, independent] = min(right[0], 1 - trust), max(right[1], trust)
+        rates = np.clip(rates.astype(float), 1e-4, 1 - 1e-4)
+        model = LabelModel(float(np.clip(mixed.mean() if len(mixed) else 0.5, 1e-3, 1 - 1e-3)), rates, weights.astype(float))
+        before, guess = guess, model.posterior(votes).astype(np.float32)
+        if independent is not None:
+            silent = LabelModel(model.prior, model.rates, np.where(np.arange(len(weights)) == independent, 0, model.weights))
+            others = silent.posterior(votes).astype(np.float32)
         if not len(guess) or np.abs(guess - before).max() < 1e-4:
             break
     return model

@@ -152,7 +152,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, lexicons: dict[str, tuple[s
     enough = values > sum(means)[columns] / 2
     votes[rows[enough], columns[enough]] = 1
     votes[:, -1] = np.where(toxic, 1, -1)
-    truth = fit_label_model(votes, mark * 0.98 + 0.01, independent=width).posterior(votes)
+    likelier = fit_label_model(votes, mark * 0.98 + 0.01, independent=width).posterior(votes) > 0.5
+    truth = np.where(likelier, 0.99, 0.01)
     model.weights, model.bias = fit_linear(rows, columns, values, truth, len(model.weights))
     return model
 

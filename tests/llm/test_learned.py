@@ -28,6 +28,17 @@ def test_label_model_finds_the_accurate_voters():
     assert model.weights[3:].max() < 0.5 < model.weights[0]
 
 
+def test_label_model_corrects_wrong_marks():
+    random_ = np.random.default_rng(4)
+    truth = random_.random(5000) < 0.2
+    said = random_.random((5000, 30)) < np.where(truth[:, None], 0.3, 0.02)  # voters that each know some of the texts
+    wrong = random_.random(5000) < 0.1
+    mark = truth ^ wrong
+    votes = np.where(np.concatenate([said, mark[:, None]], 1), 1, -1)
+    found = fit_label_model(votes, mark * 0.98 + 0.01, independent=30).posterior(votes) > 0.5
+    assert (found == truth)[wrong].mean() > 0.9 and (found == truth)[~wrong].mean() > 0.99
+
+
 def test_quality_keeps_prose_and_rejects_junk(spark):
     random.seed(1)
     good = [prose(random.randrange(20, 200)) for _ in range(200)]
