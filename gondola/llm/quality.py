@@ -55,7 +55,7 @@ def rule_votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     words = Words(data, offsets, SPACED)
     texts, counts = len(words.counts), words.counts
     rows = np.repeat(np.arange(texts), counts)
-    of = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask[data])])[offsets])
+    of = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask[data])])[offsets])
     plain = np.concatenate([[0], np.cumsum((_UPPER | _LOWER | _DIGIT | _WIDE)[data])])
     solid = np.concatenate([[0], np.cumsum(SPACED[data] != 0)])
     ends = np.append(words.starts[1:], len(data))
