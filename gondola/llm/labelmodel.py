@@ -42,17 +42,15 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | Non
     such as a person's mark.  What the others say about a text tells how often it is
     right, and it is taken to be right at least as often as trust says; that
     keeps the classes' meaning, while marks that many others contradict are
-    overruled.  Without such a voter the first guess stays three quarters of
-    the evidence in every round, so that the classes do not turn into, say, languages.
+    overruled.
     """
     said, yes = (votes != 0).astype(np.float32), (votes > 0).astype(np.float32)
     guess = others = start.astype(np.float32)
     for _ in range(rounds):
-        mixed = guess if independent is not None else (guess + 3 * start.astype(np.float32)) / 4
-        classes = np.stack([1 - mixed, mixed])
+        classes = np.stack([1 - guess, guess])
         rates = (classes @ yes + 0.5) / (classes @ said + 1)
         # What a voter says beyond what the label explains; voters alike in this repeat each other.
-        rest = said * (yes - mixed[:, None] * rates[1] - (1 - mixed[:, None]) * rates[0])
+        rest = said * (yes - guess[:, None] * rates[1] - (1 - guess[:, None]) * rates[0])
         spread = np.sqrt((rest**2).sum(0)) + 1e-9
         weights = 1 / np.maximum(1, np.maximum(0, rest.T @ rest / spread[:, None] / spread).sum(0))
         if independent is not None:
@@ -61,7 +59,7 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | Non
             right = (judged @ yes[:, independent] + 0.5) / (judged @ said[:, independent] + 1)
             rates[:, independent] = min(right[0], 1 - trust), max(right[1], trust)
         rates = np.clip(rates.astype(float), 1e-4, 1 - 1e-4)
-        model = LabelModel(float(np.clip(mixed.mean() if len(mixed) else 0.5, 1e-3, 1 - 1e-3)), rates, weights.astype(float))
+        model = LabelModel(float(np.clip(guess.mean() if len(guess) else 0.5, 1e-3, 1 - 1e-3)), rates, weights.astype(float))
         before, guess = guess, model.posterior(votes).astype(np.float32)
         if independent is not None:
             silent = LabelModel(model.prior, model.rates, np.where(np.arange(len(weights)) == independent, 0, model.weights))
@@ -71,6 +69,38 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, independent: int | Non
     return model
 
 
+def posterior_of_kinds(votes: np.ndarray, kinds: int = 12, rounds: int = 2000) -> np.ndarray:
+    """Probability that each text's true label is 1, where label 0 has many kinds and every voter knows a few of them.
+
+    votes is (texts, voters).  Expectation-maximisation estimates how often
+    each voter votes 1 on texts of label 1 and on each kind of label 0.  The
+    most frequent combinations of two or more voters against a text are
+    the first guess at the kinds, unless one of these voters is alone more often than they
+    are together; a single such voter leaves the label open.  So a
+    voter that is often alone is found to be wrong, and voters that agree
+    because they know the same kind don't count as independent proof of another.
+    """
+    votes, which, times = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    against, yes, no = (x.astype(float) for x in (votes < 0, votes > 0, votes < 0))
+    single = against.sum(1) == 1
+    alone = (against[single] * times[single, None]).sum(0)
+    sure = np.flatnonzero((against.sum(1) >= 2) & (times >= (against * alone).max(1, initial=0)))
+    seeds = against[sure[np.argsort(-times[sure], kind="stable")][:kinds]]
+    common = against @ seeds.T
+    alike = common / np.maximum(1, against.sum(1)[:, None] + seeds.sum(1) - common) + 0.01
+    one = np.array([0.99, 0.9, 0.01])[np.minimum(against.sum(1).astype(int), 2)]
+    member = np.column_stack([one, (1 - one)[:, None] * alike / alike.sum(1, keepdims=True)]) if len(seeds) else np.ones((len(votes), 1))
+    for _ in range(rounds):
+        texts = member * times[:, None]
+        rates = np.clip((texts.T @ yes + 0.01) / (texts.T @ (yes + no) + 0.02), 1e-4, 1 - 1e-4)
+        odds = np.log(texts.sum(0) + 0.01) + yes @ np.log(rates.T) + no @ np.log(1 - rates.T)
+        before, member = member, np.exp(odds - odds.max(1, keepdims=True))
+        member /= member.sum(1, keepdims=True)
+        if not len(votes) or np.abs(member - before).max() < 1e-7:
+            break
+    return member[which.ravel(), 0]
+
+
 def fit_linear(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, targets: np.ndarray, width: int,
                penalty: float = 1e-3, rounds: int = 300) -> tuple[np.ndarray, float]:
     """(weights, bias) of a logistic regression on a sparse matrix; targets are probabilities."""

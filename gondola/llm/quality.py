@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.labelmodel import fit_label_model, fit_linear, with_score
+from gondola.llm.labelmodel import fit_linear, posterior_of_kinds, with_score
 from gondola.llm.textarrays import SPACED, Words, mix, segment_hashes, text_slices
 
 #: What each rule measures, the share up to which it votes for prose, and the share from which it votes for junk.
+#: The last ones are loose: they overlap with the others, and prose with many numbers or set phrases also trips them.
 RULES = {
     "words that repeat one of the three before": (0.1, 0.3),
     "words without a letter or digit": (0.05, 0.15),
@@ -27,6 +28,10 @@ RULES = {
     "capitals among the ASCII letters": (0.15, 0.5),
     "exclamation marks per word": (0.05, 0.3),
     "words of over 30 bytes": (0.02, 0.2),
+    "characters other than letters": (0.05, 0.1),
+    "words with a symbol or exclamation mark at their end": (0.02, 0.08),
+    "word pairs that the text has had before": (0.1, 0.25),
+    "words of one byte": (0.1, 0.2),
 }
 #: Texts of fewer words get no votes.
 LEAST_WORDS = 5
@@ -50,6 +55,15 @@ def _repeats(words: Words, rows: np.ndarray) -> np.ndarray:
     return again
 
 
+def _repeated_pairs(words: Words, rows: np.ndarray) -> np.ndarray:
+    """How many word pairs of each text are not new in it."""
+    inside = rows[1:] == rows[:-1]
+    pairs = mix(words.hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + words.hashes[1:])[inside] if len(rows) else words.hashes
+    rows, texts = rows[1:][inside], len(words.counts)
+    _, new = np.unique(mix(pairs + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+    return np.bincount(rows, minlength=texts) - np.bincount(rows[new], minlength=texts)
+
+
 def rule_votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """(texts, rules): 1 for prose, -1 for junk, 0 for no opinion."""
     words = Words(data, offsets, SPACED)
@@ -59,13 +73,19 @@ def rule_votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     plain = np.concatenate([[0], np.cumsum((_UPPER | _LOWER | _DIGIT | _WIDE)[data])])
     solid = np.concatenate([[0], np.cumsum(SPACED[data] != 0)])
     ends = np.append(words.starts[1:], len(data))
+    bare = plain[ends] == plain[words.starts]
+    length = solid[ends] - solid[words.starts]
     shares = np.stack([
         np.bincount(rows, _repeats(words, rows), texts) / np.maximum(counts, 1),
-        np.bincount(rows, plain[ends] == plain[words.starts], texts) / np.maximum(counts, 1),
+        np.bincount(rows, bare, texts) / np.maximum(counts, 1),
         of(_SYMBOL) / np.maximum(of(_BYTES > 32), 1),
         of(_UPPER) / np.maximum(of(_UPPER | _LOWER), 1),
         of(_BYTES == 33) / np.maximum(counts, 1),
-        np.bincount(rows, solid[ends] - solid[words.starts] > 30, texts) / np.maximum(counts, 1),
+        np.bincount(rows, length > 30, texts) / np.maximum(counts, 1),
+        1 - of(_UPPER | _LOWER | _WIDE) / np.maximum(of(_BYTES > 32), 1),
+        np.bincount(rows, ~bare & (_SYMBOL | (_BYTES == 33))[data[words.starts + length - 1]], texts) / np.maximum(counts, 1),
+        _repeated_pairs(words, rows) / np.maximum(counts, 1),
+        np.bincount(rows, length == 1, texts) / np.maximum(counts, 1),
     ], 1)
     good, bad = np.array(list(RULES.values())).T
     return np.where(counts[:, None] < LEAST_WORDS, 0, (shares <= good).astype(int) - (shares >= bad)).astype(np.int8)
@@ -128,9 +148,7 @@ def fit_quality(docs: DataFrame, sample: int = 20_000) -> QualityModel:
     votes, kinds, shares = (table.column(c).combine_chunks() for c in ("votes", "kinds", "shares"))
     rows = np.repeat(np.arange(len(kinds)), np.diff(kinds.offsets.to_numpy()))
     votes = votes.flatten().to_numpy().reshape(len(kinds), -1)
-    # One rule that sees junk outweighs those that see nothing wrong.
-    start = np.where((votes < 0).any(1), 0.01, 0.99)
-    truth = fit_label_model(votes, start).posterior(votes)
+    truth = posterior_of_kinds(votes)
     return QualityModel(*fit_linear(rows, kinds.flatten().to_numpy(), shares.flatten().to_numpy(), truth, 1 << BITS))
 
 

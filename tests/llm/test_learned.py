@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from gondola.llm.labelmodel import fit_label_model
+from gondola.llm.labelmodel import fit_label_model, posterior_of_kinds
 from gondola.llm.licences import NOTICES, full_texts, scan_licences, versioned_notices
 from gondola.llm.quality import fit_quality, score_quality
 from gondola.llm.toxicity import fit_toxicity, score_toxicity
@@ -39,6 +39,17 @@ def test_label_model_corrects_wrong_marks():
     assert (found == truth)[wrong].mean() > 0.9 and (found == truth)[~wrong].mean() > 0.99
 
 
+def test_label_model_overrules_loose_voters():
+    random_ = np.random.default_rng(5)
+    junk, kind = random_.random(8000) < 0.15, random_.integers(0, 4, 8000)
+    sees = [junk & (kind == k) for k in range(4)]  # each of these knows one kind of junk
+    sees += [(junk & (kind // 2 == k)) | (random_.random(8000) < 0.03) for k in range(2)]  # these know two, and often err
+    votes = np.where(np.stack(sees, 1), -1, 1)
+    found = posterior_of_kinds(votes) < 0.5
+    wrong = (votes < 0).any(1) != junk
+    assert wrong.sum() > 100 and (found == junk)[wrong].mean() > 0.95 and (found == junk).mean() > 0.995
+
+
 def test_quality_keeps_prose_and_rejects_junk(spark):
     random.seed(1)
     good = [prose(random.randrange(20, 200)) for _ in range(200)]
@@ -79,6 +90,36 @@ def test_licence_notices(spark):
     assert all(got[i].licence is None for i in (100, 101, 102, 103, 105))
 
 
+def test_licence_similarity_is_the_dice_coefficient(spark):
+    """The coefficient found, against every passage of every text compared word by word."""
+    random.seed(7)
+    notice = random.sample(WORDS, 12)
+    pairs = lambda words: set(zip(words, words[1:]))
+    rows = []
+    for i in range(60):
+        changed = list(notice)
+        for _ in range(i % 4):  # words left out, put in or replaced
+            at = random.randrange(1, len(changed) - 1)
+            changed[at:at + random.randrange(2)] = random.choice([[], ["odd"], ["very", "odd"]])
+        rows.append((i, " ".join(["before"] * (i % 3) + changed + ["after"] * (i % 5))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.similarity for r in scan_licences(docs, (("Own", " ".join(notice)),), least=0.7).collect()}
+    found = 0
+    for i, text in rows:
+        words, wanted = text.split(), pairs(notice)
+        starts = [k for k, pair in enumerate(zip(words, words[1:])) if pair in wanted]
+        passages = []
+        for start in starts:  # as many pairs as the notice has, up to the last common one
+            end = max(k for k in starts if k < start + len(notice) - 1)
+            own = pairs(words[start:end + 2])
+            dice = 2 * len(own & wanted) / (len(own) + len(wanted))
+            if dice >= 0.7:  # the passage with the most in common counts, the first one of equals
+                passages.append((3 * len(own & wanted) - len(own), -start, dice))
+        assert got[i] == (pytest.approx(max(passages)[2]) if passages else None), text
+        found += len(passages) > 0
+    assert 20 < found < 60
+
+
 def test_licence_versions(spark):
     random.seed(5)
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
