@@ -38,14 +38,14 @@ def release_catalog(current: DataFrame, revision: DataFrame, folder: str) -> Dat
     """Write the next catalogue to folder/catalog and the held lines of the revision to folder/held; returns every product's action.
 
     The next catalogue has every product that is not removed and has an address.
-    The current catalogue is only read.
+    The current catalogue is only read.  The folder belongs to this release; earlier ones are never replaced.
     """
     spark = current.sparkSession
     actions = release_actions(current, revision)
-    actions.write.mode("overwrite").parquet(f"{folder}/actions")
+    actions.write.parquet(f"{folder}/actions")
     actions = spark.read.schema(actions.schema).parquet(f"{folder}/actions")
-    actions.where("action <> 'removed' AND url IS NOT NULL").drop("action").write.mode("overwrite").parquet(f"{folder}/catalog")
+    actions.where("action <> 'removed' AND url IS NOT NULL").drop("action").write.parquet(f"{folder}/catalog")
     held = actions.where("action = 'held'").select("product")
     lines = revision.withColumn("product", product_key("product_name")).join(held, "product", "left_semi")
-    lines.write.mode("overwrite").parquet(f"{folder}/held")
+    lines.write.parquet(f"{folder}/held")
     return actions

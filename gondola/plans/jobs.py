@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,22 +19,17 @@ from gondola.session import fresh_dir
 from gondola.sources import csv_io
 from gondola.sources.jdbc import JdbcLongTable
 from gondola.sources.store import ParquetStore, append_new_keys, without_stored_dates
+from gondola.sources.versions import add_version, latest_version
 
 OUTBOX_STORE = T.StructType([*schemas.MESSAGE.fields, T.StructField("queued_at", T.TimestampType())])
-GATE = T.StructType([
-    T.StructField("price_date", T.DateType()),
-    T.StructField("products", T.LongType()),
-    T.StructField("missing", T.LongType()),
-    T.StructField("passed", T.BooleanType()),
-])
 
 
 def build_history(readings: DataFrame, path: str) -> DataFrame:
-    """Write the status-coded long history partitioned by price_date, replacing any earlier build."""
+    """Write the status-coded long history partitioned by price_date, as the latest version under path."""
     spark = readings.sparkSession
     rows = daily.history_rows(readings).repartitionByRange("price_date", "product")
-    rows.write.mode("overwrite").partitionBy("price_date").parquet(path)
-    return spark.read.schema(schemas.OBSERVATION).parquet(path).select(*schemas.OBSERVATION.fieldNames())
+    built = add_version(spark, path, rows.write.partitionBy("price_date").parquet)
+    return spark.read.schema(schemas.OBSERVATION).parquet(built).select(*schemas.OBSERVATION.fieldNames())
 
 
 def daily_append(incoming: DataFrame, store: ParquetStore, initial: DataFrame | None = None) -> DataFrame:
@@ -65,30 +60,27 @@ def long_table_append(incoming: DataFrame, run_date: dt.date, target, initial: D
 
 
 def history_snapshot(history: DataFrame, root: str, run_date: dt.date) -> DataFrame:
-    """Copy the whole history under snapshot_date = run_date - 1, replacing that date's earlier copy only."""
-    spark = history.sparkSession
+    """Copy the whole history under snapshot_date = run_date - 1; for that date, this copy then replaces earlier ones."""
     snap_date = run_date - dt.timedelta(days=1)
-    # One partition value: every task writes its own file into the one folder, no shuffle.
-    rows = history.select(F.lit(snap_date).alias("snapshot_date"), *history.columns)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(root)
-    )
-    schema = T.StructType([T.StructField("snapshot_date", T.DateType()), *history.schema.fields])
-    out = spark.read.schema(schema).parquet(root).where(F.col("snapshot_date") == F.lit(snap_date))
-    return out.select(*schema.fieldNames())
+    # Every task writes its own file into the one folder, no shuffle.
+    add_version(history.sparkSession, f"{root}/snapshot_date={snap_date}", history.write.parquet)
+    return read_snapshot(history.sparkSession, root, snap_date, history.schema)
+
+
+def read_snapshot(spark: SparkSession, root: str, snapshot_date: dt.date, schema: T.StructType) -> DataFrame:
+    """The last whole copy of the history taken under a snapshot date."""
+    copy = spark.read.schema(schema).parquet(latest_version(spark, f"{root}/snapshot_date={snapshot_date}"))
+    return copy.select(F.lit(snapshot_date).alias("snapshot_date"), *schema.fieldNames())
 
 
 def history_csv_export(history: DataFrame, path: str) -> DataFrame:
-    """Overwrite the long CSV export (header; 0 stays 0, missing is empty) and read it back."""
+    """Write the long CSV export anew (header; 0 stays 0, missing is empty) and read it back."""
     csv_io.export_csv(history.select(*schemas.LOADED_HISTORY.fieldNames()), path)
     return csv_io.read_csv(history.sparkSession, path, schemas.LOADED_HISTORY)
 
 
 def history_exports(readings: DataFrame, long_path: str, wide_path: str, products: list[str]) -> DataFrame:
-    """Overwrite the long and the wide CSV exports; return the long export read back."""
+    """Write the long and the wide CSV exports anew; return the long export read back."""
     spark = readings.sparkSession
     csv_io.export_csv(daily.long_prices(readings), long_path)
     csv_io.export_csv(daily.pivot_wide(readings, products), wide_path)
@@ -108,12 +100,12 @@ def unpivot_long(wide: DataFrame) -> DataFrame:
 
 
 def wide_history_migration(wide: DataFrame, path: str) -> DataFrame:
-    """Migrate the wide export into the status-coded long history, written partitioned by price_date."""
+    """Migrate the wide export into the status-coded long history, written to a new folder partitioned by price_date."""
     spark = wide.sparkSession
     long = csv_io.status_coded(unpivot_long(wide).withColumn("price", F.col("price").cast("double")))
     cols = ["wide_id", "price_date", "product", "price", "status"]
     long = long.select(*cols).repartitionByRange("price_date", "product")
-    long.write.mode("overwrite").partitionBy("price_date").parquet(path)
+    long.write.partitionBy("price_date").parquet(path)
     schema = T.StructType([
         T.StructField("wide_id", T.LongType()), T.StructField("price_date", T.DateType()),
         T.StructField("product", T.StringType()), T.StructField("price", T.DecimalType(18, 2)),
@@ -139,7 +131,8 @@ def daily_ingest(catalog: DataFrame, pages: DataFrame, store: ParquetStore, work
     Only pages of dates not yet stored are parsed, once.  If there are any,
     the store is first copied as it is, under the day before the latest of
     them, to ``work/snapshot``.  The gate result of each of these dates is written to
-    ``work/gate``; with ``block_on_missing`` a failing date is not loaded.  A
+    ``work/gate``; with ``block_on_missing`` a failing date is not loaded, and
+    the next run adds another gate result for it.  A
     rerun finds nothing to load and leaves earlier snapshots and gate results as they are.
     """
     spark = catalog.sparkSession
@@ -152,10 +145,10 @@ def daily_ingest(catalog: DataFrame, pages: DataFrame, store: ParquetStore, work
     extracted = fresh_dir(spark, "observations")
     extract.daily_observations(catalog, pages).write.parquet(extracted)
     observations = spark.read.schema(schemas.OBSERVATION).parquet(extracted)
-    gate = missing_class_gate(observations)
-    gate.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("price_date").parquet(f"{work}/gate")
+    gate = missing_class_gate(observations).withColumn("checked_at", F.current_timestamp())
+    gate.coalesce(1).write.mode("append").partitionBy("price_date").parquet(f"{work}/gate")
     if block_on_missing:
-        passed = spark.read.schema(GATE).parquet(f"{work}/gate").where("passed").select("price_date")
+        passed = missing_class_gate(observations).where("passed").select("price_date")
         observations = observations.join(passed, "price_date", "left_semi")
     return store.append_batch(observations)
 

@@ -1,4 +1,4 @@
-"""CSV exports of the history, rewritten whole on each run.
+"""CSV exports of the history, written whole on each run; the latest one counts.
 
 Unpriced values export as 0 and missing values as an empty field; reading an
 export back with the declared schema gives the same rows.  Texts keep their
@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from gondola.functions.money import to_price
 from gondola.schemas import UNPRICED_STATUSES
+from gondola.sources.versions import add_version, latest_version
 
 _FORMAT = {"header": True, "dateFormat": "yyyy-MM-dd", "escape": '"',
            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -38,12 +39,13 @@ def _restored(text: Column) -> Column:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header row; dates as yyyy-MM-dd."""
-    _on_texts(df, _escaped).write.mode("overwrite").options(**_FORMAT).csv(path)
+    """Make ``df`` the latest export under ``path``: CSV with a header row, dates as yyyy-MM-dd."""
+    add_version(df.sparkSession, path, _on_texts(df, _escaped).write.options(**_FORMAT).csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return _on_texts(spark.read.schema(schema).options(**_FORMAT).csv(path), _restored)
+    """The latest export under ``path``."""
+    return _on_texts(spark.read.schema(schema).options(**_FORMAT).csv(latest_version(spark, path)), _restored)
 
 
 def status_coded(df: DataFrame, price: str = "price") -> DataFrame:

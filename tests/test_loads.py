@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from gondola import schemas
 from gondola.operators import daily
 from gondola.plans import jobs
 from gondola.sources.store import ParquetStore
+from gondola.sources.versions import add_version, latest_version
 from gondola.streaming import loads
 
 from .builders import day, readings
@@ -65,9 +67,24 @@ def test_snapshot_replaces_its_date(spark, tmp_path):
     root = str(tmp_path / "snaps")
     jobs.history_snapshot(hist, root, dt.date(2024, 1, 3))
     jobs.history_snapshot(hist, root, dt.date(2024, 1, 4))
-    again = jobs.history_snapshot(hist, root, dt.date(2024, 1, 3))
-    assert again.count() == 2
-    assert spark.read.parquet(root).count() == 4
+    again = jobs.history_snapshot(hist.where("product = 'a'"), root, dt.date(2024, 1, 3))
+    assert [tuple(r) for r in again.collect()] == [(dt.date(2024, 1, 2), 1, J1, "a", 1.0)]
+    assert [jobs.read_snapshot(spark, root, d, hist.schema).count() for d in (dt.date(2024, 1, 2), dt.date(2024, 1, 3))] == [1, 2]
+
+
+def test_a_write_that_is_cut_off_leaves_the_last_version(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+
+    def cut_off(folder):
+        spark.range(9).write.parquet(folder)
+        raise OSError("the disk is full")
+
+    for rows in (5, 3):
+        add_version(spark, path, spark.range(rows).write.parquet)
+    with pytest.raises(OSError):
+        add_version(spark, path, cut_off)
+    assert spark.read.parquet(latest_version(spark, path)).count() == 3
+    assert spark.read.parquet(path).count() == 17  # nothing was removed
 
 
 def test_csv_export_round_trip(spark, tmp_path):
