@@ -174,7 +174,8 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.coalesce("html", F.lit("")).alias("html")).withColumn("same", F.sha1("html"))
-    # Only repeated payloads need a look-up, and only their digests are moved for it.
+    # Only repeated payloads need a look-up.  The pages stay where they are while Spark can broadcast that table;
+    # beyond spark.sql.autoBroadcastJoinThreshold, they are shuffled once by their digest.
     first = pages.groupBy("same").agg(F.max("page_id").alias("first"), F.count("*").alias("times"))
     first = stored(first.where("times > 1 and first is not null").drop("times"), "repeated-payloads")
     joined = pages.join(first, "same", "left").select("page_id", "url", "html", "first")
