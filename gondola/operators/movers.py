@@ -9,12 +9,13 @@ before the shuffle, so at most k rows per period and map task move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.keys import display_name
 
 SIDES = ("risers", "fallers")
+PARTS = 64  # parts of a period's products, for reach
 
 
 def top_movers(changes: DataFrame, ok_periods: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -48,6 +49,39 @@ def top_movers(changes: DataFrame, ok_periods: DataFrame, keys: list[str], k: in
     return risers.unionByName(fallers).withColumn("pos", F.col("pos").cast("int"))
 
 
+def _ratio() -> Column:
+    return F.try_divide(F.col("end_price").cast("double"), F.col("start_price").cast("double"))
+
+
+def totals_with_reach(matched: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """``totals_by``, and the price ratios that the k biggest risers and fallers at least reach.
+
+    A period's products are dealt into parts.  The k-th highest of the parts'
+    highest ratios is not above the k-th highest of all, so ``rise_from`` leaves
+    no riser out; ``fall_to`` likewise.  Both are NULL with fewer than k parts.
+    """
+    parts = matched.groupBy(*keys, F.pmod(F.xxhash64("product"), F.lit(PARTS)).alias("part")).agg(
+        F.count("*").alias("n"), F.sum("start_price").alias("start"), F.sum("end_price").alias("end"),
+        F.max(_ratio()).alias("high"), F.min(_ratio()).alias("low"))
+    return parts.groupBy(*keys).agg(
+        F.sum("n").alias("matched_products"), F.sum("start").alias("start_total"), F.sum("end").alias("end_total"),
+        F.get(F.sort_array(F.collect_list("high"), asc=False), F.lit(k - 1)).alias("rise_from"),
+        F.get(F.sort_array(F.collect_list("low")), F.lit(k - 1)).alias("fall_to"))
+
+
+def contenders(matched: DataFrame, reach: DataFrame, keys: list[str]) -> DataFrame:
+    """The matched products that can be among the biggest movers of the periods in ``reach`` (keys, rise_from, fall_to).
+
+    Ratios are compared as doubles with room for their rounding, so the exact
+    order has to be worked out for these products only.
+    """
+    room = F.lit(1e-12)
+    rises = _ratio() >= F.col("rise_from") - F.abs("rise_from") * room
+    falls = _ratio() <= F.col("fall_to") + F.abs("fall_to") * room
+    return matched.join(reach.select(*keys, "rise_from", "fall_to"), keys).where(
+        F.coalesce(rises | falls, F.lit(True))).select(*matched.columns)
+
+
 def nonzero_movers(movers: DataFrame) -> DataFrame:
     """Movers without changes that round to 0, with display names; no refill."""
     return movers.where(F.col("change_pct") != 0).withColumn("display_name", display_name("product"))

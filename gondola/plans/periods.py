@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from gondola.functions import calendar as cal
 from gondola.functions.money import pct_change
-from gondola.operators.basket import date_flags, figures, pair_prices, product_change, totals_by
+from gondola.operators.basket import date_flags, figures, pair_prices, totals_by
+from gondola.operators.movers import totals_with_reach
 
 
 def _priced(history: DataFrame) -> DataFrame:
@@ -29,7 +30,11 @@ def reading_dates(history: DataFrame) -> DataFrame:
 
 
 def month_to_date_matched(history: DataFrame) -> DataFrame:
-    """(report_date, product, start_price, end_price) for products priced on the 1st and on the report date."""
+    """(report_date, product, start_price, end_price) for products priced on the 1st and on the report date.
+
+    The 1sts are a small part of the history with one row for each key, so
+    each task looks them up in a hash table and no side is sorted.
+    """
     priced = _priced(history)
     base = priced.where(F.dayofmonth("price_date") == 1).select(
         F.col("price_date").alias("month_start"), "product", F.col("price").alias("start_price")
@@ -40,11 +45,14 @@ def month_to_date_matched(history: DataFrame) -> DataFrame:
         "product",
         F.col("price").alias("end_price"),
     )
-    return ends.join(base, ["month_start", "product"]).select("report_date", "product", "start_price", "end_price")
+    return ends.join(base.hint("shuffle_hash"), ["month_start", "product"]).select("report_date", "product", "start_price", "end_price")
+
 
+def month_to_date_change(history: DataFrame, movers: int | None = None) -> DataFrame:
+    """Basket change from the 1st of the month to every date with readings.
 
-def month_to_date_change(history: DataFrame) -> DataFrame:
-    """Basket change from the 1st of the month to every date with readings."""
+    With a number of ``movers``, columns rise_from and fall_to tell how far that many risers and fallers reach.
+    """
     dates = reading_dates(history)
     frame = dates.select(
         F.col("price_date").alias("report_date"),
@@ -52,7 +60,8 @@ def month_to_date_change(history: DataFrame) -> DataFrame:
         F.col("price_date").alias("end_date"),
     )
     frame = date_flags(frame, dates)
-    totals = totals_by(month_to_date_matched(history), ["report_date"])
+    matched = month_to_date_matched(history)
+    totals = totals_by(matched, ["report_date"]) if movers is None else totals_with_reach(matched, ["report_date"], movers)
     return figures(frame, totals, ["report_date"])
 
 
@@ -192,8 +201,3 @@ def week_pair_compare(history: DataFrame, year: int, first_week: int = 2, last_w
         "b_midpoint",
         pct_change(F.col("a_mid"), F.col("b_mid")).alias("change_pct"),
     )
-
-
-def month_to_date_changes_by_product(history: DataFrame) -> DataFrame:
-    """Per report date and matched product, the month-to-date change (exact and rounded)."""
-    return product_change(month_to_date_matched(history))

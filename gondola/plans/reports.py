@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions import calendar as cal
 from gondola.operators import movers as mv
+from gondola.operators.basket import product_change
 from gondola.plans import periods as pf
 from gondola.schemas import UNPRICED_STATUSES
 from gondola.session import checkpoint_root
@@ -31,12 +32,15 @@ def month_to_date_movers(history: DataFrame, ks: tuple[int, ...] = (FEED_K, CHAT
                          changes: DataFrame | None = None) -> DataFrame:
     """Month-to-date risers and fallers for every ok report date, for each k in ``ks``.
 
-    ``changes`` are the month-to-date figures of the history, where the caller has them already.
+    ``changes`` are the month-to-date figures of the history with the reach of max(ks) movers, where the caller has them already.
     """
-    changes = pf.month_to_date_change(history) if changes is None else changes
+    checkpoint_root(history.sparkSession)
     kmax = max(ks)
-    widest = mv.top_movers(pf.month_to_date_changes_by_product(history), changes.where(F.col("status") == "ok"),
-                           ["report_date"], kmax)
+    changes = pf.month_to_date_change(history, kmax).checkpoint() if changes is None else changes
+    ok = F.broadcast(changes.where(F.col("status") == "ok"))  # one row for each calendar date at most
+    # Used for both sides; mostly a few products for each date.
+    matched = mv.contenders(pf.month_to_date_matched(history), ok, ["report_date"]).checkpoint()
+    widest = mv.top_movers(product_change(matched), ok, ["report_date"], kmax)
     # Every shorter list is a part of the widest; fallers are the tail of the order, so their positions move.
     taken = F.least(F.col("k"), F.col("matched_products"))
     moved = F.col("pos") - (F.least(F.lit(kmax), F.col("matched_products")) - taken)
@@ -82,7 +86,7 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
         .join(end_has, "report_date", "left")
     )
     checkpoint_root(spark)
-    changes = pf.month_to_date_change(history)
+    changes = pf.month_to_date_change(history, max(ks))
     if only is not None:
         changes = changes.join(only, "report_date", "left_semi")
     changes = changes.checkpoint()  # a row for each date, used three times
@@ -191,7 +195,8 @@ def run_report(history: DataFrame, new: list, k: int = FEED_K) -> DataFrame:
 
     ``history`` needs to hold these dates and the first days of their months.
     """
-    changes = pf.month_to_date_change(history).where(F.col("report_date").isin(new))
+    checkpoint_root(history.sparkSession)
+    changes = pf.month_to_date_change(history, k).where(F.col("report_date").isin(new)).checkpoint()
     movers = month_to_date_movers(history, (k,), changes)
     lists = movers.groupBy("report_date").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("pos", "product"))))["product"].alias(side) for side in mv.SIDES])

@@ -1,12 +1,14 @@
 """Report variants, the publication plan and the once-per-day outbox."""
 
 import datetime as dt
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from gondola import schemas
-from gondola.operators import daily
-from gondola.plans import jobs, reports
+from gondola.operators import daily, movers
+from gondola.plans import jobs, periods, reports
 from gondola.sources.store import ParquetStore
 
 from .builders import day, readings
@@ -79,3 +81,25 @@ def test_outbox_once_per_day(spark, tmp_path):
     assert {r.report_date for r in published.collect()} == {day("2024-01-17")}
     assert published.columns == schemas.MESSAGE.fieldNames()
     assert store.read(spark).where(F.col("report_date") == day("2024-01-16")).count() == 5
+
+
+def test_movers_are_ranked_among_few_products(spark):
+    """Only products that can be among the biggest movers are put in exact order, and none of those is left out."""
+    rng, first, later = random.Random(5), day("2024-03-01"), day("2024-03-20")
+    start = {f"p{n:04}": rng.randint(100, 90_000) for n in range(2000)}
+    end = {p: round(cents * rng.choice((0.9, 1, 1.1, rng.uniform(0.5, 2)))) for p, cents in start.items()}
+    end |= {p: start[p] * 3 for p in ("p0100", "p0007", "p1500")}  # equal changes
+    history = daily.history_rows(readings(spark, [(d, p, cents / 100, 1) for d, prices in ((first, start), (later, end)) for p, cents in prices.items()]))
+    order = sorted(start, key=lambda p: (-Fraction(end[p], start[p]), p))
+    got = {(r.k, r.side, r.pos): r.product for r in reports.month_to_date_movers(history).where(F.col("report_date") == later).collect()}
+    assert got == {(k, side, n): p for k in (4, 6) for side, part in (("risers", order[:k]), ("fallers", order[-k:])) for n, p in enumerate(part, 1)}
+    reach = periods.month_to_date_change(history, 6).where(F.col("report_date") == later)
+    assert 12 <= movers.contenders(periods.month_to_date_matched(history), reach, ["report_date"]).count() < 60
+
+
+def test_movers_without_a_ratio_stay(spark):
+    """A price that rounds to 0.00 has no change and comes last; with few products all of them are ranked."""
+    first, later = day("2024-03-01"), day("2024-03-02")
+    history = daily.history_rows(readings(spark, [(first, "a", 0.001), (first, "b", 2), (first, "c", 4), (later, "a", 5), (later, "b", 3), (later, "c", 3)]))
+    got = reports.month_to_date_movers(history, (2,)).where(F.col("report_date") == later).collect()
+    assert {(r.side, r.pos): r.product for r in got} == {("risers", 1): "b", ("risers", 2): "c", ("fallers", 1): "c", ("fallers", 2): "a"}
