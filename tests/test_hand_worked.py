@@ -1,5 +1,6 @@
 """Hand-worked cases of the queries over daily prices: one main rule each."""
 
+import datetime as dt
 from decimal import Decimal
 
 from gondola import queries, schemas
@@ -116,3 +117,13 @@ def test_weekly_report_on_a_monday(spark):
     assert [(r.report_date, r.week_label, r.pct, r.direction, r.week_change_pct) for r in got] == [(D[15], 2, 100.0, "up", 100.0)]
     assert "100.00%" in got[0].line_vs_prior and "100.00%" in got[0].line_within
     assert periods.week_over_week(_history(spark, [(D[1], "a", 1)])).count() == 0
+
+
+def test_only_possible_copies_are_compared(spark):
+    rows = [(n, dt.datetime(2024, 1, 1, 12), D[1], f"p{n}", float(n)) for n in range(3000)]
+    odd = [(None, None, None, None, float("nan")), (None, None, None, None, None), (1, None, D[1], "p1", 0.0)]
+    feed = spark.createDataFrame([*rows, *rows[:5], *odd, *odd, (1, None, D[1], "p1", -0.0), *[rows[7]] * 50], schemas.READINGS)
+    assert daily.history_dedup(feed).count() == 3003
+    assert sorted(r.reading_id for r in daily.history_dedup(feed).where("product LIKE 'p%' AND observed_at IS NOT NULL").collect()) == list(range(3000))
+    copied = daily.with_copy_flag(feed).where("copied")
+    assert 5 * 2 + 51 + 7 <= copied.count() < 100
