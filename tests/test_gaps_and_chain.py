@@ -1,5 +1,7 @@
 """Hand-worked cases: price gaps, the chained index, shared page addresses, and loads that were cut off."""
 
+import random
+import re
 import uuid
 
 from pyspark.sql import functions as F
@@ -21,6 +23,26 @@ def test_gaps_by_kind(spark):
     assert got == [("a", D[2], D[4], 3, 1, 1, 1), ("b", D[6], D[6], 1, 1, 0, 0), ("c", D[2], D[6], 4, 1, 0, 3)]
 
 
+def test_gaps_sort_the_history_once(spark):
+    rng = random.Random(3)
+    dates = [D[1] + (D[2] - D[1]) * n for n in range(30)]
+    status = {(p, d): rng.choice(["ok", "ok", "ok", "zero", "missing", None]) for p in "abcdefgh" for d in dates}
+    rows = [(d, p, {"ok": 5, "zero": 0, "missing": None}[s]) for (p, d), s in status.items() if s]
+    want, read = [], sorted({d for d, _, _ in rows})
+    for p in "abcdefgh":
+        run = []
+        for d in [*read[next(n for n, d in enumerate(read) if status[p, d]):], None]:
+            if d and status[p, d] != "ok":
+                run.append(d)
+            elif run:
+                kinds = [status[p, x] for x in run]
+                want.append((p, run[0], run[-1], len(run), kinds.count("zero"), kinds.count("missing"), kinds.count(None)))
+                run = []
+    got = gaps.history_gaps(daily.history_rows(readings(spark, rows)))
+    assert len(re.findall(r"\bSort \[product", got._jdf.queryExecution().executedPlan().toString())) == 1
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
 def test_chained_index(spark):
     feb = [day("2024-02-02"), day("2024-02-03")]
     rows = [(D[1], "a", 10), (D[2], "a", 11), (D[2], "b", 4), (D[3], "a", 0), (D[4], "b", 2), (feb[0], "b", 3), (feb[1], "b", 3)]
