@@ -103,3 +103,15 @@ def test_movers_without_a_ratio_stay(spark):
     history = daily.history_rows(readings(spark, [(first, "a", 0.001), (first, "b", 2), (first, "c", 4), (later, "a", 5), (later, "b", 3), (later, "c", 3)]))
     got = reports.month_to_date_movers(history, (2,)).where(F.col("report_date") == later).collect()
     assert {(r.side, r.pos): r.product for r in got} == {("risers", 1): "b", ("risers", 2): "c", ("fallers", 1): "c", ("fallers", 2): "a"}
+
+
+def test_publication_names_the_biggest_movers_of_many(spark, tmp_path):
+    """The feed tells four products a side and the chat six, from one ranking of the products within reach."""
+    first, later = day("2024-03-01"), day("2024-03-20")
+    rows = [(d, f"p{n:03}", price) for n in range(300) for d, price in ((first, 100), (later, 100 + (n * 7) % 300 - 50))]
+    store = ParquetStore(str(tmp_path / "outbox"), jobs.OUTBOX_STORE, ("report_date",), ("report_date", "channel"))
+    texts = {(r.channel, r.kind): r.text for r in jobs.report_publication(daily.history_rows(readings(spark, rows)), store, later, later).collect()}
+    by_change = sorted(range(300), key=lambda n: -((n * 7) % 300))
+    for channel, k in (("feed", 4), ("chat", 6)):
+        for kind, part in (("risers", by_change[:k]), ("fallers", by_change[-k:])):
+            assert texts[channel, kind] == "; ".join(f"p{n:03} {(n * 7) % 300 - 50:+.2f}%" for n in part)
