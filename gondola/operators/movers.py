@@ -69,17 +69,24 @@ def totals_with_reach(matched: DataFrame, keys: list[str], k: int) -> DataFrame:
         F.get(F.sort_array(F.collect_list("low")), F.lit(k - 1)).alias("fall_to"))
 
 
-def contenders(matched: DataFrame, reach: DataFrame, keys: list[str]) -> DataFrame:
-    """The matched products that can be among the biggest movers of the periods in ``reach`` (keys, rise_from, fall_to).
+def within_reach() -> Column:
+    """Whether a matched product can be among the biggest movers, given its period's rise_from and fall_to.
 
-    Ratios are compared as doubles with room for their rounding, so the exact
-    order has to be worked out for these products only.
+    Ratios are compared as doubles with room for their rounding; a product
+    without a ratio, or of a period without a reach, always can.
     """
     room = F.lit(1e-12)
     rises = _ratio() >= F.col("rise_from") - F.abs("rise_from") * room
     falls = _ratio() <= F.col("fall_to") + F.abs("fall_to") * room
-    return matched.join(reach.select(*keys, "rise_from", "fall_to"), keys).where(
-        F.coalesce(rises | falls, F.lit(True))).select(*matched.columns)
+    return F.coalesce(rises | falls, F.lit(True))
+
+
+def contenders(matched: DataFrame, reach: DataFrame, keys: list[str]) -> DataFrame:
+    """The matched products that can be among the biggest movers of the periods in ``reach`` (keys, rise_from, fall_to).
+
+    The exact order has to be worked out for these products only.
+    """
+    return matched.join(reach.select(*keys, "rise_from", "fall_to"), keys).where(within_reach()).select(*matched.columns)
 
 
 def nonzero_movers(movers: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions import calendar as cal
-from gondola.functions.money import pct_change
+from gondola.functions.money import PRICE, pct_change
 from gondola.operators.basket import date_flags, figures, pair_prices, totals_by
-from gondola.operators.movers import totals_with_reach
+from gondola.operators.movers import totals_with_reach, within_reach
+
+SCOUTS = 16  # one product in so many is compared first, to learn how far the biggest movers reach
 
 
 def _priced(history: DataFrame) -> DataFrame:
@@ -48,21 +50,53 @@ def month_to_date_matched(history: DataFrame) -> DataFrame:
     return ends.join(base.hint("shuffle_hash"), ["month_start", "product"]).select("report_date", "product", "start_price", "end_price")
 
 
-def month_to_date_change(history: DataFrame, movers: int | None = None) -> DataFrame:
-    """Basket change from the 1st of the month to every date with readings.
+def month_to_date_summary(history: DataFrame, k: int) -> DataFrame:
+    """The matched products of every date that can be among its k biggest risers and fallers, and the sums of all others.
 
-    With a number of ``movers``, columns rise_from and fall_to tell how far that many risers and fallers reach.
+    Columns report_date, product, matched_products, start_price, end_price; the
+    row of a date without a product adds up the others.  Figures and movers
+    both follow from these few rows, so the history is paired only once.  How
+    far the movers reach is learnt from a part of the products before: the k-th
+    highest change among them is not above the k-th highest of all, so no mover
+    gets lost in the sums.
     """
-    dates = reading_dates(history)
+    some = history.where(F.pmod(F.hash("product"), F.lit(SCOUTS)) == 0)
+    reach = totals_with_reach(month_to_date_matched(some), ["report_date"], k).select("report_date", "rise_from", "fall_to")
+    matched = month_to_date_matched(history).join(F.broadcast(reach), "report_date", "left")  # one row for each calendar date at most
+    return matched.groupBy("report_date", F.when(within_reach(), F.col("product")).alias("product")).agg(
+        F.count("*").alias("matched_products"), F.sum("start_price").alias("start_price"), F.sum("end_price").alias("end_price"))
+
+
+def summary_products(summary: DataFrame) -> DataFrame:
+    """The products that ``month_to_date_summary`` lists, as matched rows."""
+    return summary.where(F.col("product").isNotNull()).select(
+        "report_date", "product", F.col("start_price").cast(PRICE).alias("start_price"), F.col("end_price").cast(PRICE).alias("end_price"))
+
+
+def summary_change(summary: DataFrame, dates: DataFrame) -> DataFrame:
+    """``month_to_date_change`` from a ``month_to_date_summary`` and all reading dates."""
+    totals = summary.groupBy("report_date").agg(
+        F.sum("matched_products").alias("matched_products"), F.sum("start_price").alias("start_total"), F.sum("end_price").alias("end_total"))
+    return figures(_month_to_date_frame(dates), totals, ["report_date"])
+
+
+def _month_to_date_frame(dates: DataFrame) -> DataFrame:
     frame = dates.select(
         F.col("price_date").alias("report_date"),
         cal.month_start("price_date").alias("start_date"),
         F.col("price_date").alias("end_date"),
     )
-    frame = date_flags(frame, dates)
+    return date_flags(frame, dates)
+
+
+def month_to_date_change(history: DataFrame, movers: int | None = None) -> DataFrame:
+    """Basket change from the 1st of the month to every date with readings.
+
+    With a number of ``movers``, columns rise_from and fall_to tell how far that many risers and fallers reach.
+    """
     matched = month_to_date_matched(history)
     totals = totals_by(matched, ["report_date"]) if movers is None else totals_with_reach(matched, ["report_date"], movers)
-    return figures(frame, totals, ["report_date"])
+    return figures(_month_to_date_frame(reading_dates(history)), totals, ["report_date"])
 
 
 def is_month_end_point(date: str = "price_date") -> Column:

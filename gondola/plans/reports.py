@@ -15,7 +15,7 @@ from gondola.operators import movers as mv
 from gondola.operators.basket import product_change
 from gondola.plans import periods as pf
 from gondola.schemas import UNPRICED_STATUSES
-from gondola.session import checkpoint_root
+from gondola.session import checkpoint_root, written
 
 FEED_K = 4
 CHAT_K = 6
@@ -28,18 +28,26 @@ def calendar_dates(spark, first_date, last_date) -> DataFrame:
     return spark.range(1).select(F.explode(seq).alias("report_date"))
 
 
+def month_to_date_figures(history: DataFrame, k: int, dates: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The month-to-date change of every date with readings, and the summary that its k biggest movers are in; both are stored.
+
+    The reading ``dates`` can be given, where the caller has them already.
+    """
+    checkpoint_root(history.sparkSession)
+    summary = written(pf.month_to_date_summary(history, k), "month-to-date")
+    return pf.summary_change(summary, pf.reading_dates(history) if dates is None else dates).checkpoint(), summary
+
+
 def month_to_date_movers(history: DataFrame, ks: tuple[int, ...] = (FEED_K, CHAT_K),
-                         changes: DataFrame | None = None) -> DataFrame:
+                         figures: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Month-to-date risers and fallers for every ok report date, for each k in ``ks``.
 
-    ``changes`` are the month-to-date figures of the history with the reach of max(ks) movers, where the caller has them already.
+    ``figures`` are the ``month_to_date_figures`` of the history for max(ks) movers, where the caller has them already.
     """
-    checkpoint_root(history.sparkSession)
     kmax = max(ks)
-    changes = pf.month_to_date_change(history, kmax).checkpoint() if changes is None else changes
+    changes, summary = month_to_date_figures(history, kmax) if figures is None else figures
     ok = F.broadcast(changes.where(F.col("status") == "ok"))  # one row for each calendar date at most
-    # Used for both sides; mostly a few products for each date.
-    matched = mv.contenders(pf.month_to_date_matched(history), ok, ["report_date"]).checkpoint()
+    matched = pf.summary_products(summary).join(ok, "report_date", "left_semi")
     widest = mv.top_movers(product_change(matched), ok, ["report_date"], kmax)
     # Every shorter list is a part of the widest; fallers are the tail of the order, so their positions move.
     taken = F.least(F.col("k"), F.col("matched_products"))
@@ -53,9 +61,10 @@ def _two(x: Column) -> Column:
     return F.format_string("%.2f", x)
 
 
-def _mover_texts(history: DataFrame, ks: tuple[int, ...], changes: DataFrame) -> DataFrame:
+def _mover_texts(history: DataFrame, ks: tuple[int, ...], changes: DataFrame, summary: DataFrame) -> DataFrame:
     """Per ok report date, the rendered nonzero month-to-date movers for each k in ``ks``."""
-    nonzero = mv.nonzero_movers(month_to_date_movers(history, ks, changes))
+    moved = changes.where(F.col("report_date") != F.col("start_date"))  # the 1st is compared with itself: no change there
+    nonzero = mv.nonzero_movers(month_to_date_movers(history, ks, (moved, summary)))
     texts = mv.side_texts(nonzero, ["report_date", "k"])
     cols = []
     for k in ks:
@@ -65,11 +74,19 @@ def _mover_texts(history: DataFrame, ks: tuple[int, ...], changes: DataFrame) ->
     return texts.groupBy("report_date").agg(*cols)
 
 
-def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] = (FEED_K,), only: DataFrame | None = None) -> DataFrame:
+def _stored_dates(history: DataFrame) -> DataFrame:
+    """The reading dates, one row each, stored because a report looks them up several times."""
+    checkpoint_root(history.sparkSession)
+    return pf.reading_dates(history).checkpoint()
+
+
+def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] = (FEED_K,), only: DataFrame | None = None,
+                have: DataFrame | None = None) -> DataFrame:
     """Daily report facts for every calendar date, or only those given, with mover texts for each k in ``ks``.
 
     Columns risers_text_<k> and fallers_text_<k> hold each side's text; the
-    month-to-date figures and movers are computed once for all k.
+    month-to-date figures and movers are computed once for all k.  All reading
+    dates, ``have``, can be given where the caller has them already.
     """
     spark = history.sparkSession
     dates = calendar_dates(spark, first_date, last_date)
@@ -77,7 +94,7 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
         dates = dates.join(only, "report_date", "left_semi")
         needed = only.select(F.explode(F.array("report_date", cal.month_start("report_date"))).alias("price_date")).distinct()
         history = history.join(needed, "price_date", "left_semi")
-    have = pf.reading_dates(history)
+    have = _stored_dates(history) if have is None else have
     start_has = have.select(F.col("price_date").alias("start_date"), F.lit(True).alias("has_start"))
     end_has = have.select(F.col("price_date").alias("report_date"), F.lit(True).alias("has_end"))
     frame = (
@@ -85,17 +102,15 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
         .join(start_has, "start_date", "left")
         .join(end_has, "report_date", "left")
     )
-    checkpoint_root(spark)
-    changes = pf.month_to_date_change(history, max(ks))
+    changes, summary = month_to_date_figures(history, max(ks), have)
     if only is not None:
         changes = changes.join(only, "report_date", "left_semi")
-    changes = changes.checkpoint()  # a row for each date, used three times
     mtd = changes.select(
         "report_date", F.col("status").alias("mtd_status"), "matched_products", "change_pct", "midpoint"
     )
     out = (
         frame.join(mtd, "report_date", "left")
-        .join(_mover_texts(history, ks, changes), "report_date", "left")
+        .join(_mover_texts(history, ks, changes, summary), "report_date", "left")
         .join(unavailable_by_date(history), "report_date", "left")
     )
     no_data = ~(F.coalesce("has_start", F.lit(False)) & F.coalesce("has_end", F.lit(False)))
@@ -136,7 +151,7 @@ def report_rows(history: DataFrame, first_date, last_date, ks: tuple[int, ...] =
         F.when(ok, F.col("matched_products")).alias("matched_products"),
         F.when(ok, F.col("change_pct")).alias("change_pct"),
         F.when(ok, F.col("midpoint")).alias("midpoint"),
-        F.when(F.col("variant") != "no_data", F.col("unavailable_list")).alias("unavailable_list"),
+        F.when(F.col("variant") != "no_data", F.coalesce("unavailable_list", F.lit(""))).alias("unavailable_list"),
         headline.alias("headline"),
         *texts,
     )
@@ -151,10 +166,9 @@ def daily_report(history: DataFrame, first_date, last_date, k: int = FEED_K) ->
 
 
 def unavailable_by_date(history: DataFrame) -> DataFrame:
-    """Per date with readings, the sorted list of zero-coded keys (empty string when none)."""
-    zero = F.col("status") == "zero"
-    return history.groupBy(F.col("price_date").alias("report_date")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.when(zero, F.col("product")))), ", ").alias("unavailable_list")
+    """Per date with zero-coded keys, their sorted list."""
+    return history.where(F.col("status") == "zero").groupBy(F.col("price_date").alias("report_date")).agg(
+        F.array_join(F.sort_array(F.collect_list("product")), ", ").alias("unavailable_list")
     )
 
 
@@ -195,9 +209,9 @@ def run_report(history: DataFrame, new: list, k: int = FEED_K) -> DataFrame:
 
     ``history`` needs to hold these dates and the first days of their months.
     """
-    checkpoint_root(history.sparkSession)
-    changes = pf.month_to_date_change(history, k).where(F.col("report_date").isin(new)).checkpoint()
-    movers = month_to_date_movers(history, (k,), changes)
+    changes, summary = month_to_date_figures(history, k)
+    changes = changes.where(F.col("report_date").isin(new))
+    movers = month_to_date_movers(history, (k,), (changes, summary))
     lists = movers.groupBy("report_date").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("pos", "product"))))["product"].alias(side) for side in mv.SIDES])
     unpriced = history.where(F.col("status").isin(UNPRICED_STATUSES)).groupBy(F.col("price_date").alias("report_date")).agg(
@@ -210,11 +224,11 @@ def run_report(history: DataFrame, new: list, k: int = FEED_K) -> DataFrame:
 
 def publication_plan(history: DataFrame, first_date, last_date, only: DataFrame | None = None) -> DataFrame:
     """The ordered messages due on every date, or only those given, for the feed and chat channels."""
-    feed = report_rows(history, first_date, last_date, (FEED_K, CHAT_K), only)
-    ends, dates = history, None
+    dates, ends = _stored_dates(history), history
+    feed = report_rows(history, first_date, last_date, (FEED_K, CHAT_K), only, dates)
     if only is not None:  # the first and last days of both weeks before a Monday
         needed = only.select(F.explode(F.array(*[F.date_sub("report_date", n) for n in (14, 8, 7, 1)])).alias("price_date")).distinct()
-        ends, dates = history.join(needed, "price_date", "left_semi"), pf.reading_dates(history)
+        ends = history.join(needed, "price_date", "left_semi")
     weekly = weekly_report(ends, dates).select("report_date", "line_vs_prior", "line_within")
     rows = feed.join(weekly, "report_date", "left")
     d = F.col("report_date")

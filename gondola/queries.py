@@ -20,7 +20,7 @@ from gondola import schemas
 from gondola.functions import money
 from gondola.operators import basket, categories, cost, daily, extract, gaps, movers, reconciliation, spells
 from gondola.plans import catalog, chained, jobs, periods, quarantine, reports, revisions
-from gondola.session import checkpoint_root, fresh_dir
+from gondola.session import checkpoint_root, fresh_dir, written
 from gondola.sources import csv_io, tables
 from gondola.sources.store import ParquetStore
 from gondola.streaming import loads
@@ -41,16 +41,15 @@ MOVERS_K = 4
 
 
 def _history(spark: SparkSession, folder: str, dates: Column | None = None) -> DataFrame:
-    """The status-coded daily history, aggregated from the feed once and checkpointed.
+    """The status-coded daily history, aggregated from the feed once and written to Parquet.
 
-    Comparisons and reports use the history in several branches; the
-    checkpoint (in the session's checkpoint folder) keeps each branch from
-    scanning and aggregating the whole feed again.  With a condition on
-    price_date, readings of other dates are left out before the aggregate.
+    Comparisons and reports use the history in several branches; the files
+    (in the session's checkpoint folder) keep each branch from scanning and
+    aggregating the whole feed again, and it reads only the columns it needs.
+    With a condition on price_date, readings of other dates are left out before the aggregate.
     """
-    checkpoint_root(spark)
     readings = tables.readings(spark, folder)
-    return daily.history_rows(readings if dates is None else readings.where(dates)).checkpoint()
+    return written(daily.history_rows(readings if dates is None else readings.where(dates)), "daily-history")
 
 
 def _compared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -55,3 +55,8 @@ def test_movers_use_group_limit(spark, folder):
 def test_feed_is_aggregated_once_per_report_job(spark, folder):
     plan = _plan(queries.daily_report(spark, folder))
     assert "price_readings" not in plan
+
+
+def test_reports_read_only_the_columns_in_use_of_the_daily_history(spark, folder):
+    plan = queries.month_to_date_change(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<price_date:date>" in plan and "ExistingRDD" not in plan

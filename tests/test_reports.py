@@ -97,6 +97,19 @@ def test_movers_are_ranked_among_few_products(spark):
     assert 12 <= movers.contenders(periods.month_to_date_matched(history), reach, ["report_date"]).count() < 60
 
 
+def test_month_to_date_summary_lists_the_movers_and_adds_up_the_rest(spark):
+    """Few of many products are listed, all biggest movers among them, and figures from the summary are those of all products."""
+    rng, first, later = random.Random(8), day("2024-03-01"), day("2024-03-20")
+    prices = {f"p{n:04}": (rng.randint(100, 90_000), rng.randint(100, 90_000)) for n in range(4000)}
+    history = daily.history_rows(readings(spark, [(d, p, cents[i] / 100) for i, d in enumerate((first, later)) for p, cents in prices.items()]))
+    summary = periods.month_to_date_summary(history, 6).where(F.col("report_date") == later).collect()
+    listed = {r.product for r in summary if r.product is not None}
+    order = sorted(prices, key=lambda p: (-Fraction(prices[p][1], prices[p][0]), p))
+    assert listed >= {*order[:6], *order[-6:]} and len(listed) < 1000
+    assert sum(r.matched_products for r in summary) == 4000 and len(summary) == len(listed) + 1
+    assert [sum(r[c] for r in summary) * 100 for c in ("start_price", "end_price")] == [sum(p[i] for p in prices.values()) for i in (0, 1)]
+
+
 def test_movers_without_a_ratio_stay(spark):
     """A price that rounds to 0.00 has no change and comes last; with few products all of them are ranked."""
     first, later = day("2024-03-01"), day("2024-03-02")
